@@ -13,12 +13,18 @@ Two empty strings score 1; a null on either side scores 0.
 
 from __future__ import annotations
 
+import sys
 from difflib import SequenceMatcher
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code to Python workers with the task, so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def sequence_ratio_value(a: str | None, b: str | None) -> float:
     if a is None or b is None:
