@@ -247,3 +247,90 @@ def top_suppliers_by_material_spend(spend: DataFrame, k: int = 3) -> DataFrame:
 
 def top_suppliers_by_material_spend_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_suppliers_by_material_spend(spend_by_supplier_material_job(spark, folder))
+
+
+# Reference SQL (DuckDB) for the purchasing reports, over the tables as views.
+CURRENT_SUPPLIERS_SQL = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY supplier_id ORDER BY updated_at DESC) AS rn FROM suppliers)
+  WHERE rn = 1),
+cap AS (SELECT DISTINCT supplier_id, unnest(material_codes) AS material_code FROM cur),
+bom AS (SELECT DISTINCT * FROM bom_lines)
+"""
+
+ASSIGN_SUPPLIERS_SQL = "WITH " + CURRENT_SUPPLIERS_SQL + """,
+slots AS (SELECT material_code, supplier_id,
+                 row_number() OVER (PARTITION BY material_code ORDER BY supplier_id) - 1 AS slot FROM cap),
+n AS (SELECT material_code, count(*) AS n FROM cap GROUP BY material_code)
+SELECT b.bom_line_id, b.material_code, s.supplier_id, coalesce(n.n, 0) AS capable_suppliers
+FROM bom b LEFT JOIN n ON b.material_code = n.material_code
+LEFT JOIN slots s ON s.material_code = b.material_code AND s.slot = ((b.bom_line_id % n.n) + n.n) % n.n
+"""
+
+BATCH_PURCHASE_ORDERS_SQL = """
+WITH a AS (""" + ASSIGN_SUPPLIERS_SQL + """),
+k AS (SELECT bom_line_id, supplier_id,
+             row_number() OVER (PARTITION BY supplier_id ORDER BY bom_line_id) - 1 AS k
+      FROM a WHERE supplier_id IS NOT NULL)
+SELECT bom_line_id, supplier_id, 'PO' || CAST(10000 + supplier_id AS VARCHAR) || '_' || CAST(k // 15 + 1 AS VARCHAR)
+       AS po_number, CAST(k % 15 + 1 AS INTEGER) AS position
+FROM k
+"""
+
+CONTRACT_REGISTER_SQL = "WITH " + CURRENT_SUPPLIERS_SQL + """,
+pairs AS (SELECT c.supplier_id, m.material_id, coalesce(s.weld_spec.certified, false) AS certified
+          FROM cap c JOIN materials m ON c.material_code = m.material_code JOIN cur s ON s.supplier_id = c.supplier_id),
+numbered AS (SELECT *, row_number() OVER (ORDER BY supplier_id, material_id) AS contract_id FROM pairs)
+SELECT contract_id, supplier_id, material_id, DATE '2025-05-10' - 30 AS valid_from, DATE '2025-05-10' + 365 AS valid_to,
+       'contract_' || CAST(contract_id AS VARCHAR) || '.pdf' AS file_ref, certified, 'USD' AS currency_code
+FROM numbered
+"""
+
+DOCUMENT_REGISTER_SQL = "WITH " + CURRENT_SUPPLIERS_SQL + """,
+docs AS (
+  SELECT supplier_id, 0 AS kind, 'RFQ' AS doc_type, 'RFQ_Archive' AS doc_subtype,
+         'rfq_archive_' || CAST(supplier_id AS VARCHAR) || '.docx' AS file_ref, DATE '2025-05-10' AS uploaded_at
+  FROM cur
+  UNION ALL
+  SELECT supplier_id, 1, 'WPS_Cert', 'Cert', 'wps_cert_' || CAST(supplier_id AS VARCHAR) || '.pdf',
+         weld_spec.assessed_at
+  FROM cur WHERE weld_spec.certified)
+SELECT row_number() OVER (ORDER BY supplier_id, kind) AS doc_id, supplier_id, doc_type, doc_subtype, file_ref,
+       uploaded_at
+FROM docs
+"""
+
+ENRICH_BOM_SQL = "WITH " + CURRENT_SUPPLIERS_SQL + """
+SELECT b.bom_line_id, b.material_code, m.part_code,
+       CASE WHEN m.vendor_list IS NOT NULL THEN array_to_string(list_filter(
+         list_transform(string_split(m.vendor_list, ';'), lambda x: trim(x)), lambda x: x <> ''), ', ') END AS vendors
+FROM bom b LEFT JOIN materials m ON b.material_code = m.material_code
+"""
+
+ATTACH_PIPE_DIMENSIONS_SQL = "WITH " + CURRENT_SUPPLIERS_SQL + """
+SELECT b.bom_line_id, b.nps, b.schedule, d.od_mm,
+       CASE upper(regexp_replace(b.schedule, '\\s', '', 'g'))
+         WHEN 'SCH40' THEN d.sch40_thk_mm WHEN 'SCH80' THEN d.sch80_thk_mm END AS wall_thickness_mm
+FROM bom b LEFT JOIN pipe_dims d ON b.nps = d.nps
+"""
+
+CONFORM_PIPE_DIMENSIONS_SQL = """
+SELECT nps AS nominal_size, od_mm AS outside_diameter_mm, sch40_thk_mm AS wall_thickness_mm FROM pipe_dims
+"""
+
+SPEND_BY_SUPPLIER_MATERIAL_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM po_lines), headers AS (SELECT DISTINCT * FROM po_headers)
+SELECT h.supplier_id, upper(trim(l.material_id)) AS material, count(*) AS lines,
+       sum(l.quantity_order) AS quantity, CAST(sum(l.line_total) AS DECIMAL(38,2)) AS spend,
+       min(h.po_date) AS first_po_date, max(h.po_date) AS last_po_date
+FROM lines l JOIN headers h ON l.po_number = h.po_number
+WHERE h.supplier_id IS NOT NULL GROUP BY ALL
+"""
+
+TOP_SUPPLIERS_BY_MATERIAL_SPEND_SQL = """
+SELECT material, CAST(rank AS INTEGER) AS rank, supplier_id, spend, lines FROM (
+  SELECT *, row_number() OVER (PARTITION BY material ORDER BY spend DESC NULLS LAST, lines DESC, supplier_id) AS rank
+  FROM (""" + SPEND_BY_SUPPLIER_MATERIAL_SQL + """))
+WHERE rank <= 3
+"""

@@ -370,3 +370,112 @@ def nonblank_item_names(items: DataFrame) -> DataFrame:
 
 def nonblank_item_names_job(spark: SparkSession, folder: str) -> DataFrame:
     return nonblank_item_names(current_items(Tables(spark, folder).item_lines))
+
+
+# Reference SQL (DuckDB) for the scoping queries, over the tables as views.
+TFIDF_WEIGHTS_SQL = """
+WITH items AS (SELECT * FROM item_lines WHERE list_kind = 'current'),
+docs AS (
+  SELECT 'item' AS side, line_id AS doc_id, lower(concat_ws(' ', item_name, specification)) AS text FROM items
+  UNION ALL
+  SELECT 'vendor', vendor_seq, lower(concat_ws(' ', expertise, certifications)) FROM vendor_profiles),
+n AS (SELECT count(*) AS n FROM docs),
+toks AS (SELECT side, doc_id, regexp_extract_all(text, '[\\p{L}\\p{N}_]{2,}') AS t FROM docs),
+terms AS (SELECT side, doc_id, unnest(t || [t[i] || ' ' || t[i + 1] FOR i IN range(1, len(t))]) AS term FROM toks),
+tf AS (SELECT side, doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+dfq AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+raw AS (SELECT side, doc_id, term, tf * (ln((1 + n.n) / (1 + df)) + 1) AS w FROM tf JOIN dfq USING (term), n)
+SELECT side, doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY side, doc_id)) AS weight FROM raw
+"""
+
+
+def match_vendors_sql(threshold: float) -> str:
+    """Reference SQL for match_vendors at ``threshold``."""
+    return """
+WITH w AS (""" + TFIDF_WEIGHTS_SQL + """),
+scores AS (SELECT i.doc_id AS line_id, v.doc_id AS vendor_seq, sum(i.weight * v.weight) AS score
+           FROM w i JOIN w v ON i.term = v.term AND i.side = 'item' AND v.side = 'vendor' GROUP BY ALL),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY round(score, 9) DESC, vendor_seq)
+                        AS rn FROM scores) WHERE rn = 1),
+j AS (SELECT i.line_id, i.item_name, i.specification, coalesce(b.score, 0.0) AS score, v.*,
+             (round(coalesce(b.score, 0.0), 9) >= """ + repr(float(threshold)) + """ AND v.vendor_seq IS NOT NULL) AS ok
+      FROM item_lines i LEFT JOIN best b ON i.line_id = b.line_id
+      LEFT JOIN vendor_profiles v ON v.vendor_seq = b.vendor_seq
+      WHERE i.list_kind = 'current')
+SELECT line_id, item_name, specification AS item_specification,
+       CASE WHEN ok THEN vendor_name ELSE 'No optimal match found' END AS recommended_vendor,
+       CASE WHEN ok THEN region ELSE 'TBD' END AS vendor_region,
+       CASE WHEN ok THEN contact_name ELSE 'TBD' END AS vendor_contact,
+       CASE WHEN ok THEN contact_email ELSE 'TBD' END AS vendor_email,
+       CASE WHEN ok THEN avg_lead_time_days ELSE 0 END AS vendor_lead_time,
+       round_even(score * 1000, 0) / 1000 AS similarity_score,
+       CASE WHEN ok THEN expertise ELSE 'Manual review required' END AS vendor_expertise,
+       CASE WHEN ok THEN certifications ELSE 'Manual review required' END AS vendor_certifications
+FROM j
+"""
+
+
+MATCH_VENDORS_SQL = match_vendors_sql(0.5)
+
+MATCH_HISTORY_SQL = """
+WITH names AS (SELECT DISTINCT item_name FROM item_lines WHERE list_kind = 'current' AND item_name IS NOT NULL),
+hist AS (SELECT * FROM item_lines WHERE list_kind = 'history' AND item_name IS NOT NULL)
+SELECT n.item_name, h.line_id AS history_line_id, h.item_name AS history_item_name,
+       h.specification AS history_specification
+FROM names n LEFT JOIN hist h ON contains(lower(h.item_name), lower(n.item_name))
+"""
+
+RECOMMEND_SPECS_SQL = """
+WITH items AS (SELECT * FROM item_lines WHERE list_kind = 'current'),
+hist AS (SELECT * FROM item_lines WHERE list_kind = 'history' AND item_name IS NOT NULL),
+m AS (SELECT i.line_id, h.line_id AS hid, h.specification AS spec
+      FROM items i JOIN hist h ON i.item_name IS NOT NULL AND contains(lower(h.item_name), lower(i.item_name))),
+tot AS (SELECT line_id, count(*) AS n FROM m GROUP BY line_id),
+per AS (SELECT line_id, spec, count(*) AS c, min(hid) AS first FROM m WHERE spec IS NOT NULL GROUP BY ALL),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY c DESC, first) AS rn FROM per)
+         WHERE rn = 1)
+SELECT i.line_id, i.item_name, i.specification AS current_specification,
+       coalesce(b.spec, i.specification) AS recommended_specification,
+       CASE WHEN b.spec IS NOT NULL THEN round_even(b.c / t.n * 1000, 0) / 1000
+            WHEN t.n > 0 THEN 0.5 ELSE 0.3 END AS confidence_score,
+       coalesce(t.n, 0) AS historical_matches
+FROM items i LEFT JOIN tot t ON i.line_id = t.line_id LEFT JOIN best b ON i.line_id = b.line_id
+"""
+
+ASSEMBLE_SCOPE_SQL = """
+WITH mv AS (""" + match_vendors_sql(WORKFLOW_THRESHOLD) + """),
+rs AS (""" + RECOMMEND_SPECS_SQL + """),
+firsts AS (SELECT item_name, arg_min(recommended_specification, line_id) AS shared
+           FROM rs WHERE item_name IS NOT NULL GROUP BY item_name)
+SELECT rs.line_id, rs.item_name, coalesce(f.shared, rs.current_specification) AS final_specification,
+       mv.recommended_vendor, mv.vendor_region, mv.vendor_contact, mv.vendor_email,
+       mv.vendor_lead_time AS lead_time_days, mv.vendor_certifications, mv.similarity_score
+FROM rs JOIN mv ON rs.line_id = mv.line_id LEFT JOIN firsts f ON rs.item_name = f.item_name
+"""
+
+ESTIMATE_COST_SQL = """
+SELECT line_id, vendor_region, CAST(1000 * CASE
+    WHEN contains(lower(vendor_region), 'usa') THEN 1.2
+    WHEN contains(lower(vendor_region), 'europe') THEN 1.1
+    WHEN contains(lower(vendor_region), 'asia') THEN 0.9
+    WHEN contains(lower(vendor_region), 'middle east') THEN 1.0
+    ELSE 1.0 END AS DECIMAL(18,2)) AS estimated_cost_usd
+FROM (""" + ASSEMBLE_SCOPE_SQL + """)
+"""
+
+ASSESS_RISK_SQL = """
+WITH r AS (
+  SELECT line_id, lead_time_days, similarity_score,
+         CASE WHEN lead_time_days > 60 THEN 'High' WHEN lead_time_days > 30 THEN 'Medium' ELSE 'Low' END AS time_risk,
+         CASE WHEN similarity_score > 0.7 THEN 'Low' WHEN similarity_score > 0.4 THEN 'Medium' ELSE 'High' END
+           AS vendor_risk
+  FROM (""" + ASSEMBLE_SCOPE_SQL + """))
+SELECT *, CASE WHEN time_risk = 'High' OR vendor_risk = 'High' THEN 'High'
+               WHEN time_risk = 'Medium' OR vendor_risk = 'Medium' THEN 'Medium' ELSE 'Low' END AS overall_risk
+FROM r
+"""
+
+NONBLANK_ITEM_NAMES_SQL = """
+SELECT line_id, item_name FROM item_lines
+WHERE list_kind = 'current' AND regexp_matches(item_name, '[^\\s\\pZ\\x{0B}\\x{85}]')
+"""

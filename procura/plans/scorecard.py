@@ -252,3 +252,110 @@ def carrier_performance(shipments: DataFrame, lines: DataFrame) -> DataFrame:
 def carrier_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     p = Purchasing(spark, folder)
     return carrier_performance(p.shipments, p.lines)
+
+
+# Reference SQL (DuckDB) for the scorecard reports, over the tables as views.
+CLEAN_PURCHASING_SQL = """
+headers AS (SELECT DISTINCT * FROM po_headers),
+lines AS (SELECT DISTINCT * FROM po_lines),
+insp AS (SELECT DISTINCT * FROM inspections),
+cur_ship AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY recorded_at DESC) AS rn FROM shipments)
+  WHERE rn = 1)
+"""
+
+SHIPMENT_LATENESS_SQL = "WITH " + CLEAN_PURCHASING_SQL + """
+SELECT s.shipment_id, s.po_number, l.line_number, h.supplier_id, s.arrival_date, l.delivery_date,
+       CAST(s.arrival_date - l.delivery_date AS INTEGER) AS days_late,
+       coalesce(s.arrival_date - l.delivery_date <= 0, false) AS on_time
+FROM cur_ship s LEFT JOIN lines l ON s.po_number = l.po_number
+LEFT JOIN headers h ON s.po_number = h.po_number
+"""
+
+SUPPLIER_OTIF_SQL = """
+SELECT supplier_id, count(*) AS total_shipments, count(*) FILTER (WHERE on_time) AS on_time_shipments,
+       round_even(count(*) FILTER (WHERE on_time) / count(*) * 100 * 10, 0) / 10 AS otif_percent
+FROM (""" + SHIPMENT_LATENESS_SQL + """) WHERE supplier_id IS NOT NULL GROUP BY supplier_id
+"""
+
+ATTRIBUTE_INSPECTIONS_SQL = "WITH " + CLEAN_PURCHASING_SQL + """
+SELECT i.inspection_id, i.shipment_id, s.po_number, h.supplier_id, i.inspection_date, i.pass_fail
+FROM insp i LEFT JOIN cur_ship s ON i.shipment_id = s.shipment_id
+LEFT JOIN headers h ON s.po_number = h.po_number
+"""
+
+SUPPLIER_DEFECT_RATE_SQL = """
+SELECT supplier_id, count(*) AS total_inspections, count(*) FILTER (WHERE NOT pass_fail) AS failed_inspections,
+       round_even(count(*) FILTER (WHERE NOT pass_fail) / count(*) * 100 * 10, 0) / 10 AS defect_rate
+FROM (""" + ATTRIBUTE_INSPECTIONS_SQL + """) WHERE supplier_id IS NOT NULL GROUP BY supplier_id
+"""
+
+SUPPLIER_SCORECARD_SQL = """
+SELECT o.supplier_id, o.total_shipments, o.on_time_shipments, o.otif_percent, d.defect_rate
+FROM (""" + SUPPLIER_OTIF_SQL + """) o JOIN (""" + SUPPLIER_DEFECT_RATE_SQL + """) d USING (supplier_id)
+"""
+
+SUPPLIER_OTIF_STRICT_SQL = "WITH " + CLEAN_PURCHASING_SQL + """,
+s AS (
+  SELECT s.shipment_id, s.arrival_date, h.supplier_id, s.po_number
+  FROM cur_ship s JOIN headers h ON s.po_number = h.po_number WHERE h.supplier_id IS NOT NULL),
+good AS (
+  SELECT s.*, (
+    s.arrival_date IS NOT NULL
+    AND EXISTS (SELECT 1 FROM lines l WHERE l.po_number = s.po_number)
+    AND NOT EXISTS (SELECT 1 FROM lines l WHERE l.po_number = s.po_number
+                    AND (l.delivery_date IS NULL OR l.delivery_date < s.arrival_date))
+    AND EXISTS (SELECT 1 FROM insp i WHERE i.shipment_id = s.shipment_id)
+    AND NOT EXISTS (SELECT 1 FROM insp i WHERE i.shipment_id = s.shipment_id
+                    AND (i.pass_fail IS NULL OR NOT i.pass_fail))) AS ok
+  FROM s)
+SELECT supplier_id, count(*) AS shipments, count(*) FILTER (WHERE ok) AS good_shipments,
+       round_even(count(*) FILTER (WHERE ok) / count(*) * 100 * 10, 0) / 10 AS strict_otif_percent
+FROM good GROUP BY supplier_id
+"""
+
+SHIPMENT_STATUS_SQL = "WITH " + CLEAN_PURCHASING_SQL + """,
+promise AS (
+  SELECT po_number, max(d) AS promised_date FROM (
+    SELECT po_number, po_date AS d FROM headers UNION ALL SELECT po_number, delivery_date FROM lines)
+  GROUP BY po_number)
+SELECT s.shipment_id, s.po_number, p.promised_date, s.arrival_date,
+       CASE WHEN s.arrival_date <= p.promised_date THEN 'Delivered' ELSE 'Delayed' END AS derived_status,
+       s.status AS recorded_status
+FROM cur_ship s LEFT JOIN promise p ON s.po_number = p.po_number
+"""
+
+SUPPLIER_MONTHLY_OTIF_SQL = "WITH " + CLEAN_PURCHASING_SQL + """,
+last AS (SELECT po_number, max(delivery_date) AS ld FROM lines GROUP BY po_number),
+s AS (
+  SELECT h.supplier_id, date_trunc('month', s.arrival_date)::DATE AS month,
+         coalesce(s.arrival_date <= l.ld, false) AS on_time
+  FROM cur_ship s JOIN headers h ON s.po_number = h.po_number LEFT JOIN last l ON s.po_number = l.po_number
+  WHERE s.arrival_date IS NOT NULL AND h.supplier_id IS NOT NULL)
+SELECT supplier_id, month, count(*) AS shipments, count(*) FILTER (WHERE on_time) AS on_time,
+       round_even(count(*) FILTER (WHERE on_time) / count(*) * 100 * 10, 0) / 10 AS otif_percent
+FROM s GROUP BY supplier_id, month
+"""
+
+LATENESS_BY_MATERIAL_SQL = "WITH " + CLEAN_PURCHASING_SQL + """,
+pairs AS (
+  SELECT upper(trim(l.material_id)) AS material, CAST(s.arrival_date - l.delivery_date AS INTEGER) AS days_late
+  FROM cur_ship s JOIN lines l ON s.po_number = l.po_number)
+SELECT material, count(*) AS pairs, count(*) FILTER (WHERE days_late > 0) AS late_pairs,
+       avg(days_late) AS avg_days_late, max(days_late) AS max_days_late
+FROM pairs WHERE days_late IS NOT NULL GROUP BY material
+"""
+
+CARRIER_PERFORMANCE_SQL = "WITH " + CLEAN_PURCHASING_SQL + """,
+last AS (SELECT po_number, max(delivery_date) AS ld FROM lines GROUP BY po_number),
+s AS (
+  SELECT lower(trim(regexp_replace(s.carrier, '\\s+', ' ', 'g'))) AS carrier,
+         coalesce(s.arrival_date <= l.ld, false) AS on_time,
+         s.arrival_date - s.shipped_date AS transit
+  FROM cur_ship s LEFT JOIN last l ON s.po_number = l.po_number WHERE s.arrival_date IS NOT NULL)
+SELECT carrier, count(*) AS shipments, count(*) FILTER (WHERE on_time) AS on_time,
+       round_even(count(*) FILTER (WHERE on_time) / count(*) * 100 * 10, 0) / 10 AS otif_percent,
+       avg(transit) AS avg_transit_days
+FROM s GROUP BY carrier
+"""
