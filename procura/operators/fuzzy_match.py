@@ -78,7 +78,7 @@ def best_matches(new: DataFrame, past: DataFrame, kernel: Callable) -> DataFrame
                          .alias("ch"))
     spec_pairs = (ns_chars.join(ps_chars, "ch").select("s", "t")
                   .unionByName(ns.join(ps, ns["s"] == ps["t"]).select("s", "t")))
-    spec_sim = _pair_scores(spec_pairs, "s", "t", kernel).withColumnRenamed("sim", "b")
+    spec_sim = _pair_scores(spec_pairs, "s", "t", kernel).withColumnRenamed("sim", "b").checkpoint()
 
     def score_of(df: DataFrame, a: Column) -> DataFrame:
         j = df.join(spec_sim, ["s", "t"], "left")
@@ -113,34 +113,47 @@ def best_matches(new: DataFrame, past: DataFrame, kernel: Callable) -> DataFrame
               .withColumn("lb", F.greatest(F.coalesce("g_best", F.lit(0.0)), F.coalesce("lb_eq", F.lit(0.0))))
               .withColumn("tau", (F.col("lb") - F.lit(REST_MAX) - F.lit(EPS)) / F.lit(W_DESC)))
 
-    # Prefix-filtered candidates by description.
-    pdesc = pt.select("y").where(F.col("y").isNotNull()).distinct()
-    ptok = pdesc.select("y", F.explode(F.array_distinct(char_tokens(F.col("y")))).alias("tok"))
+    # Prefix-filtered candidates by description, probed once per distinct new
+    # description with the loosest bound of its tuples.  When only identical
+    # strings could win, the identical-description set above already has them.
+    pdesc = pt.select("y").where(F.col("y").isNotNull()).distinct() \
+        .withColumn("ty", F.array_distinct(char_tokens(F.col("y"))))
+    ptok = pdesc.select("y", F.explode("ty").alias("tok"))
     tok_rank = ptok.groupBy("tok").agg(F.count(F.lit(1)).alias("n")).select(
         "tok", F.struct(F.col("n"), F.col("tok")).alias("rk_tok"))
+    per_x = (bounds.where(F.col("x").isNotNull() & (F.length("x") > 0))
+             .groupBy("x").agg(F.min("tau").alias("tau"))
+             .where(F.col("tau") < F.lit(1.0 - 1e-6))
+             .withColumn("tx", F.array_distinct(char_tokens(F.col("x")))))
     nlen = F.length("x")
     overlap = F.when(F.col("tau") > 0,
                      F.greatest(F.lit(1), F.ceil(F.col("tau") * nlen / (F.lit(2.0) - F.col("tau")) - F.lit(EPS))))\
         .otherwise(F.lit(1))
-    probes = (bounds.where(F.col("x").isNotNull() & (nlen > 0))
-              .select("nk", "x", "tau", (nlen - overlap + 1).alias("prefix_len"),
-                      F.explode(F.array_distinct(char_tokens(F.col("x")))).alias("tok"))
+    probes = (per_x.select("x", "tau", (nlen - overlap + 1).alias("prefix_len"), F.explode("tx").alias("tok"))
               .join(tok_rank, "tok")
-              .withColumn("pos", F.row_number().over(Window.partitionBy("nk").orderBy("rk_tok")))
+              .withColumn("pos", F.row_number().over(Window.partitionBy("x").orderBy("rk_tok")))
               .where(F.col("pos") <= F.col("prefix_len")))
-    cand = probes.join(ptok, "tok").select("nk", "x", "tau", "y").distinct()
     ylen = F.length("y")
-    cand = cand.where(F.lit(2.0) * F.least(nlen, ylen) / (nlen + ylen) >= F.col("tau"))
+    shared = F.size(F.array_intersect("tx", "ty"))
+    cand = (probes.join(ptok, "tok").select("x", "y").distinct()
+            .join(per_x.select("x", "tau", "tx"), "x").join(pdesc, "y")
+            # Matched characters never exceed the common character multiset.
+            .where((F.lit(2.0) * F.least(nlen, ylen) / (nlen + ylen) >= F.col("tau"))
+                   & (F.lit(2.0) * shared / (nlen + ylen) >= F.col("tau")))
+            .select("x", "y"))
 
     # Score every candidate pair with the kernel, once per distinct (x, y).
     star = bounds.where(F.col("y_star").isNotNull() & F.col("x").isNotNull()).select(
         "x", F.col("y_star").alias("y"))
-    desc_pairs = cand.select("x", "y").unionByName(star)
-    desc_sim = _pair_scores(desc_pairs, "x", "y", kernel).withColumnRenamed("sim", "a")
-
-    tuples = nt.select("nk", "s", "c", "u")
-    via_prefix = (cand.select("nk", "x", "y").join(pt, "y").join(desc_sim, ["x", "y"], "left")
-                  .join(tuples, "nk"))
+    desc_pairs = cand.unionByName(star)
+    # Scored once and saved: two branches below read it, and the kernel runs in Python.
+    desc_sim = _pair_scores(desc_pairs, "x", "y", kernel).withColumnRenamed("sim", "a").checkpoint()
+
+    # Keep, per new tuple, only descriptions that can still reach its bound,
+    # then expand them to the past tuples carrying them.
+    via_prefix = (bounds.select("nk", "x", "s", "c", "u", "tau").join(desc_sim, "x")
+                  .where(F.col("a") >= F.col("tau"))
+                  .join(pt, "y"))
     via_star = (bounds.where(F.col("key_star").isNotNull())
                 .select("nk", "x", "s", "c", "u", F.col("y_star").alias("y"), F.col("t_star").alias("t"),
                         F.col("pc_star").alias("pc"), F.col("pu_star").alias("pu"),
