@@ -19,19 +19,21 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Null is written as an empty unquoted field and empty text as "".
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# On read, only an unquoted empty field is null: a null marker no text uses
+# keeps the quoted empty field as empty text.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV at ``path`` and return exactly the columns of ``schema``, cast by name."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("mode", "FAILFAST").csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").option("mode", "FAILFAST").csv(path)
     renamed = raw.toDF(*[snake_case(c) for c in raw.columns])
     have = set(renamed.columns)
     missing = [f.name for f in schema.fields if f.name not in have]
@@ -56,4 +58,4 @@ def write_table_csv(df: DataFrame, path: str, headers: dict[str, str] | None = N
     out = to_csv_columns(df)
     if headers:
         out = out.select([F.col(c).alias(headers.get(c, c)) for c in out.columns])
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

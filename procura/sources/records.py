@@ -16,11 +16,15 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     """
     raw = spark.read.option("multiLine", "true").option("mode", "FAILFAST").json(path)
     renamed = raw.toDF(*[snake_case(c) for c in raw.columns])
-    have = set(renamed.columns)
+    have = {f.name: f.dataType for f in renamed.schema.fields}
     cols = []
     for f in schema.fields:
         if f.name not in have:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) and isinstance(have[f.name],
+                                                                                    T.StringType):
+            # A key that is null in every document is inferred as text.
+            cols.append(F.from_json(F.col(f.name), f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.DateType):
             cols.append(F.to_date(F.col(f.name).cast("string"), "yyyy-MM-dd").alias(f.name))
         else:
