@@ -82,3 +82,22 @@ def test_connected_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(
         nodes, spark.createDataFrame(edges, "node long, key string")).collect()}
     assert got == want
+
+
+def test_union_sources_keeps_duplicates_and_fills_missing(spark):
+    from procura.operators.union import union_sources
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, a string")
+    b = spark.createDataFrame([(2, 3.5)], "id int, b double")
+    rows = sorted(tuple(r) for r in union_sources(a, b).select("id", "a", "b", "source_seq").collect())
+    assert rows == [(1, "x", None, 1), (1, "x", None, 1), (2, None, 3.5, 2)]
+
+
+def test_list_drawings_names_files_without_reading_them(spark, scratch_dir):
+    import os
+    from procura.sources.drawings import list_drawings
+    os.makedirs(os.path.join(scratch_dir, "sub"))
+    for name in ["sub/BOM_1_ITM-1.dxf", "BOM_2_ITM-2.dxf", "notes.txt"]:
+        with open(os.path.join(scratch_dir, name), "w") as fh:
+            fh.write("0\nSECTION\n")
+    got = sorted(r.file_name for r in list_drawings(spark, scratch_dir).collect())
+    assert got == ["BOM_1_ITM-1.dxf", "BOM_2_ITM-2.dxf"]
