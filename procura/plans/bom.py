@@ -233,3 +233,36 @@ def similar_bom_descriptions(sheets: DataFrame, threshold: float = 0.5) -> DataF
 
 def similar_bom_descriptions_job(spark: SparkSession, folder: str) -> DataFrame:
     return similar_bom_descriptions(Tables(spark, folder).bom_sheets)
+
+
+# Reference SQL (DuckDB) for the BOM queries, over the tables as views.
+BOM_SHEET_STACK_SQL = """
+SELECT source_file, row_no, regexp_extract(source_file, '([^/]*)$', 1) AS source_bom, item_id, description, quantity,
+       unit_of_measure, specification, material_category, drawing_reference, required_delivery_date, supplier
+FROM bom_sheets WHERE starts_with(source_file, 'new/')
+"""
+
+DRAWING_MANIFEST_SQL = """
+SELECT source_file, row_no,
+       regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.[^.]*$', '') || '_' || coalesce(item_id, 'N/A')
+         || '.dxf' AS file_name,
+       coalesce(item_id, 'N/A') AS label_id, coalesce(description, 'N/A') AS label_description,
+       'Spec: ' || coalesce(specification, 'N/A') AS label_spec,
+       'Qty: ' || coalesce(CAST(quantity AS VARCHAR), 'N/A') AS label_qty
+FROM bom_sheets WHERE starts_with(source_file, 'new/')
+"""
+
+LINK_DRAWINGS_SQL = """
+WITH m AS (""" + DRAWING_MANIFEST_SQL + """),
+files AS (SELECT DISTINCT file_name FROM m),
+rows AS (SELECT source_file, row_no, item_id FROM bom_sheets WHERE starts_with(source_file, 'new/'))
+SELECT r.source_file, r.row_no, r.item_id,
+       (SELECT 'drawings/' || min(f.file_name) FROM files f WHERE contains(f.file_name, r.item_id)) AS dxf_file_path
+FROM rows r
+"""
+
+BOM_ITEM_ID_COLLISIONS_SQL = """
+SELECT item_id, count(*) AS row_count, count(DISTINCT source_file) AS file_count,
+       count(*) FILTER (WHERE starts_with(source_file, 'new/')) AS new_rows, min(source_file) AS first_file
+FROM bom_sheets GROUP BY item_id HAVING count(*) > 1
+"""

@@ -109,3 +109,32 @@ def table_validation_report(spark: SparkSession, folder: str,
 
 def table_validation_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return table_validation_report(spark, folder)
+
+
+# Reference SQL (DuckDB) for the quality reports, over the tables as views.
+def _orphans_sql(name: str, table: str, col: str, target: str, target_col: str) -> str:
+    return f"""
+SELECT '{name}' AS reference, count(*) AS refs, count(*) FILTER (WHERE t.v IS NULL) AS orphans,
+       count(DISTINCT CASE WHEN t.v IS NULL THEN s.{col} END) AS distinct_orphans
+FROM {table} s LEFT JOIN (SELECT DISTINCT {target_col} AS v FROM {target}) t ON s.{col} = t.v
+WHERE s.{col} IS NOT NULL"""
+
+
+ORPHAN_REFERENCE_REPORT_SQL = " UNION ALL ".join([
+    _orphans_sql("po_lines.po_number", "po_lines", "po_number", "po_headers", "po_number"),
+    _orphans_sql("shipments.po_number", "shipments", "po_number", "po_headers", "po_number"),
+    _orphans_sql("inspections.shipment_id", "inspections", "shipment_id", "shipments", "shipment_id"),
+    _orphans_sql("po_headers.supplier_id", "po_headers", "supplier_id", "suppliers", "supplier_id"),
+    _orphans_sql("bom_lines.material_code", "bom_lines", "material_code", "materials", "material_code"),
+    _orphans_sql("po_lines.material_id", "po_lines", "material_id", "materials", "material_code"),
+    _orphans_sql("item_lines.project_code", "item_lines", "project_code", "projects", "project_code"),
+])
+
+PO_LINES_INGEST_SQL = """
+SELECT DISTINCT l.* FROM po_lines l
+WHERE l.po_number IS NOT NULL AND l.line_number IS NOT NULL AND l.material_id IS NOT NULL
+  AND l.quantity_order IS NOT NULL AND l.delivery_date IS NOT NULL AND l.unit_price IS NOT NULL
+  AND l.quantity_order > 0
+  AND EXISTS (SELECT 1 FROM po_headers h WHERE h.po_number = l.po_number)
+  AND (l.line_total IS NULL OR l.line_total = l.unit_price * l.quantity_order)
+"""

@@ -136,3 +136,33 @@ def vendor_profile_resolution(vendors: DataFrame) -> DataFrame:
 
 def vendor_profile_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
     return vendor_profile_resolution(Tables(spark, folder).vendor_profiles)
+
+
+# Reference SQL (DuckDB) for the supplier queries, over the tables as views.
+CURRENT_SUPPLIER_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY supplier_id ORDER BY updated_at DESC) AS rn FROM suppliers)
+WHERE rn = 1
+"""
+
+SUPPLIER_KEYWORD_FILTER_SQL = """
+SELECT supplier_id, company_name FROM (""" + CURRENT_SUPPLIER_ROWS_SQL + """)
+WHERE contains(lower(company_name), 'pipe')
+"""
+
+TAG_CAPABILITIES_SQL = """
+SELECT supplier_id, company_name,
+       CASE WHEN contains(lower(company_name), 'cryogenic') THEN '304L SS, 9% Ni' ELSE '304L SS' END
+         AS materials_supported,
+       'ASME B31.3' AS certifications
+FROM (""" + CURRENT_SUPPLIER_ROWS_SQL + """)
+"""
+
+SUPPLIER_MASTER_UPSERT_SQL = CURRENT_SUPPLIER_ROWS_SQL
+
+SUPPLIER_HISTORY_SCD_SQL = """
+WITH v AS (SELECT DISTINCT supplier_id, updated_at, payment_terms, capacity_tpy FROM suppliers)
+SELECT supplier_id, CAST(row_number() OVER w AS INTEGER) AS version, updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current, payment_terms, capacity_tpy
+FROM v WINDOW w AS (PARTITION BY supplier_id ORDER BY updated_at)
+"""

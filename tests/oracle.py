@@ -32,6 +32,8 @@ def _norm(v, places: int):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from procura.plans import purchasing, scorecard, scoping
+from procura.plans import bom, purchasing, quality, scorecard, scoping, suppliers
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -35,6 +35,16 @@ CASES = [
     (scoping.estimate_cost_job, scoping.ESTIMATE_COST_SQL),
     (scoping.assess_risk_job, scoping.ASSESS_RISK_SQL),
     (scoping.nonblank_item_names_job, scoping.NONBLANK_ITEM_NAMES_SQL),
+    (bom.bom_sheet_stack_job, bom.BOM_SHEET_STACK_SQL),
+    (bom.drawing_manifest_job, bom.DRAWING_MANIFEST_SQL),
+    (bom.link_drawings_job, bom.LINK_DRAWINGS_SQL),
+    (bom.bom_item_id_collisions_job, bom.BOM_ITEM_ID_COLLISIONS_SQL),
+    (suppliers.supplier_keyword_filter_job, suppliers.SUPPLIER_KEYWORD_FILTER_SQL),
+    (suppliers.tag_capabilities_job, suppliers.TAG_CAPABILITIES_SQL),
+    (suppliers.supplier_master_upsert_job, suppliers.SUPPLIER_MASTER_UPSERT_SQL),
+    (suppliers.supplier_history_scd_job, suppliers.SUPPLIER_HISTORY_SCD_SQL),
+    (quality.orphan_reference_report_job, quality.ORPHAN_REFERENCE_REPORT_SQL),
+    (quality.po_lines_ingest_job, quality.PO_LINES_INGEST_SQL),
 ]
 
 
