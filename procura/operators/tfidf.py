@@ -22,13 +22,19 @@ from pyspark.sql import functions as F
 from procura.functions.text import WORD_TOKEN
 
 
-def terms_of(text_col: str, stop_words: Iterable[str] = ()) -> F.Column:
-    """Array of the unigram and bigram terms of a lower-cased text column."""
+def tokens_of(text_col: str, stop_words: Iterable[str] = ()) -> F.Column:
+    """Array of the word tokens of a lower-cased text column, stop words removed."""
     tokens = F.regexp_extract_all(F.col(text_col), F.lit(WORD_TOKEN), 0)
     stops = sorted(set(stop_words))
     if stops:
         stop_arr = F.array(*[F.lit(s) for s in stops])
         tokens = F.filter(tokens, lambda t: ~F.array_contains(stop_arr, t))
+    return tokens
+
+
+def terms_of(tokens_col: str) -> F.Column:
+    """Unigrams and the bigrams of adjacent tokens, from an array column of tokens."""
+    tokens = F.col(tokens_col)
     bigrams = F.filter(
         F.transform(tokens, lambda t, i: F.when(i + 1 < F.size(tokens),
                                                 F.concat(t, F.lit(" "), F.element_at(tokens, i + 2)))),
@@ -44,7 +50,9 @@ def text_weights(texts: DataFrame, n_docs: int, stop_words: Iterable[str] = ())
     have no rows.
     """
     stop_words = list(stop_words)
-    tf = (texts.select("text", "m", F.explode(terms_of("text", stop_words)).alias("term"))
+    # Tokens are computed once per text, then read by the bigram step.
+    tokenised = texts.select("text", "m", tokens_of("text", stop_words).alias("_tokens"))
+    tf = (tokenised.select("text", "m", F.explode(terms_of("_tokens")).alias("term"))
           .groupBy("text", "term").agg(F.first("m").alias("m"), F.count(F.lit(1)).alias("tf")))
     doc_freq = tf.groupBy("term").agg(F.sum("m").alias("df"))
     raw = (tf.join(doc_freq, "term")
