@@ -177,3 +177,15 @@ def code_items(item_lines: DataFrame, type_codes: list[tuple[str, str, str]] = I
 
 def code_items_job(spark: SparkSession, folder: str) -> DataFrame:
     return code_items(Tables(spark, folder).item_lines)
+
+
+# Reference SQL (DuckDB) for vendor profiles, over the tables as views.
+DESCRIBE_VENDORS_SQL = """
+SELECT vendor_seq,
+       coalesce(vendor_name, '') || ', based in ' || coalesce(region, '')
+       || ', has a proven track record delivering ' || coalesce(lower(expertise), '')
+       || ' with certifications such as ' || coalesce(split_part(certifications, ',', 1), '')
+       || ' and more. Their average lead time is ' || coalesce(CAST(avg_lead_time_days AS VARCHAR), '')
+       || ' days.' AS profile
+FROM vendor_profiles
+"""

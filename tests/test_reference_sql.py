@@ -2,7 +2,7 @@
 
 import pytest
 
-from procura.plans import bom, purchasing, quality, scorecard, scoping, suppliers
+from procura.plans import bom, purchasing, quality, rfq, rules, scorecard, scoping, suppliers
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -45,6 +45,9 @@ CASES = [
     (suppliers.supplier_history_scd_job, suppliers.SUPPLIER_HISTORY_SCD_SQL),
     (quality.orphan_reference_report_job, quality.ORPHAN_REFERENCE_REPORT_SQL),
     (quality.po_lines_ingest_job, quality.PO_LINES_INGEST_SQL),
+    (rules.eligible_vendors_job, rules.ELIGIBLE_VENDORS_SQL),
+    (rules.flag_urgency_job, rules.FLAG_URGENCY_SQL),
+    (rfq.describe_vendors_job, rfq.DESCRIBE_VENDORS_SQL),
 ]
 
 
