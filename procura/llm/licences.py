@@ -3,13 +3,14 @@
 Each line, each paragraph and the whole text are compared, in lower case and without
 punctuation, with every template.  The coefficient is twice the number of common
 bigrams over the sum of both numbers, so it can only reach the threshold if the two
-numbers are close; most templates are ruled out by that alone.  The work is one
-column expression per document: no shuffle, and nothing leaves Spark.
+numbers are close.  A word count therefore rules out most parts of a text, and the
+number of distinct bigrams most templates, before any bigram is compared.  The work
+is one column expression per document: no shuffle, and nothing leaves Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.llm.texts import let
@@ -45,16 +46,24 @@ TEMPLATES = (
 )
 
 
-def bigrams(text: Column) -> Column:
-    """The distinct word bigrams of a text in lower case, where anything but letters and digits parts words."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return let(words, lambda w: F.when(F.size(w) > 1, F.array_distinct(F.transform(
-        F.slice(w, 2, F.size(w)), lambda x, i: F.concat_ws(" ", F.get(w, i), x)))).otherwise(F.array().cast("array<string>")))
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, where anything but letters and digits parts words."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _templates(templates) -> Column:
-    return F.array(*[F.struct(F.lit(name).alias("licence"), bigrams(F.lit(text)).alias("bigrams"))
-                     for name, text in templates])
+def bigrams(words: Column) -> Column:
+    """The distinct pairs of neighbouring words, each as a 64-bit hash."""
+    return let(words, lambda w: F.array_distinct(F.transform(
+        F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: F.xxhash64(F.get(w, i), x))))
+
+
+def _known(spark: SparkSession, templates) -> tuple[Column, int, int]:
+    """The templates' bigrams as a constant column, and the fewest and most words of a template."""
+    rows = spark.range(1).select(*[F.struct(F.size(plain_words(F.lit(t))).alias("n"), bigrams(plain_words(F.lit(t))).alias("b"))
+                                   .alias(f"t{k}") for k, (_, t) in enumerate(templates)]).first()
+    known = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, r.b)).alias("bigrams"))
+                      for (name, _), r in zip(templates, rows)])
+    return known, min(r.n for r in rows), max(r.n for r in rows)
 
 
 def with_licences(df: DataFrame, text_col: str = "text", templates=TEMPLATES, min_dice: float = 0.8) -> DataFrame:
@@ -62,30 +71,29 @@ def with_licences(df: DataFrame, text_col: str = "text", templates=TEMPLATES, mi
 
     ``licences`` lists ``licence, dice, passage`` for each line, paragraph or whole
     text that matches, with its best template only (of equal ones, the first by
-    name); it is empty for null and empty texts and for texts without a match.
+    name).  A part's repeated bigrams count for its size, not for the coefficient.
+    The list is empty for null and empty texts and for texts without a match.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    known, fewest, most = _known(df.sparkSession, templates)
+    text = F.coalesce("text", F.lit(""))
     parts = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"), F.array(text)))
     reach = (2 - min_dice) / min_dice
 
     def dice(own: Column, other: Column) -> Column:
         return 2 * F.size(F.array_intersect(own, other)) / (F.size(own) + F.size(other))
 
-    def best(part: Column) -> Column:
-        def match(own: Column) -> Column:
-            near = F.filter(F.col("templates"), lambda t: (F.size(t["bigrams"]) <= reach * F.size(own))
-                            & (F.size(own) <= reach * F.size(t["bigrams"])))
-            scored = F.transform(near, lambda t: F.struct((-dice(own, t["bigrams"])).alias("less"),
-                                                          t["licence"].alias("licence")))
-            return F.array_min(scored)
-        return let(bigrams(part), match)
+    def best(own: Column) -> Column:
+        near = F.filter("templates", lambda t: (F.size(t["bigrams"]) <= reach * F.size(own))
+                        & (F.size(own) <= reach * F.size(t["bigrams"])))
+        return F.array_min(F.transform(near, lambda t: F.struct((-dice(own, t["bigrams"])).alias("less"),
+                                                                t["licence"].alias("licence"))))
 
-    found = F.filter(F.transform(parts, lambda p: F.struct(best(p).alias("best"), p.alias("passage"))),
+    sized = F.filter(F.transform(parts, lambda p: F.struct(plain_words(p).alias("words"), p.alias("passage"))),
+                     lambda x: F.size(x["words"]).between(int((fewest - 1) / reach) + 1, int((most - 1) * reach) + 1))
+    found = F.filter(F.transform(sized, lambda x: F.struct(let(bigrams(x["words"]), best).alias("best"),
+                                                           x["passage"].alias("passage"))),
                      lambda x: x["best"]["less"] <= -min_dice)
-    known = df.sparkSession.range(1).select(_templates(templates).alias("templates")).first()["templates"]
-    fixed = F.array(*[F.struct(F.lit(t.licence).alias("licence"), F.array(*map(F.lit, t.bigrams)).alias("bigrams"))
-                      for t in known])
-    return (df.select(F.struct("*").alias("row"), F.col(text_col).alias(text_col), fixed.alias("templates"))
+    return (df.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), known.alias("templates"))
             .select("row", F.transform(found, lambda x: F.struct(
                 x["best"]["licence"].alias("licence"), (-x["best"]["less"]).alias("dice"),
                 x["passage"].alias("passage"))).alias("licences")))
