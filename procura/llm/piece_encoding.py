@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -202,14 +203,14 @@ def piece_columns(spark: SparkSession, model_file: str):
     vocabulary = spark.sparkContext.broadcast(Vocabulary(model_file))
 
     @F.arrow_udf("array<int>")
-    def encode(batches):
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary.value)
         for texts in batches:
             yield pa.concat_arrays([_list_array(*encoder.encode(part.to_pylist())) for part in _parts(texts)]
                                    or [pa.array([], pa.list_(pa.int32()))])
 
     @F.arrow_udf("string")
-    def decode(batches):
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             out = []
             for start in range(0, len(lists), 256):
@@ -234,8 +235,3 @@ def _parts(texts: pa.Array):
 def _list_array(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
 
-
-def encoded(text: Column, encode, decode) -> list[Column]:
-    """``ids`` of a text and ``decoded``, the text they stand for."""
-    ids = encode(text)
-    return [ids.alias("ids"), decode(ids).alias("decoded")]
