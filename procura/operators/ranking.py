@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.session import saved
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -47,13 +49,15 @@ def number_rows(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
     names; order is ascending with nulls first, as in ``orderBy``.
     """
     spark = df.sparkSession
+    # Boundaries of a range partitioning are sampled anew for each plan that reads it, so the
+    # tagged rows are written once and both branches below read the same ones.
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_by) + list(order_by)
-    tagged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    tagged = saved(df.repartitionByRange(n, *keys)
+                   .sortWithinPartitions(*keys)
+                   .withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_pos", F.monotonically_increasing_id()
+                               - F.shiftleft(F.spark_partition_id().cast("long"), 33)), "numbered-rows")
     part_keys = ["_pid"] + list(group_by)
     sizes = tagged.groupBy(*part_keys).agg(F.min("_pos").alias("_first"),
                                            F.count(F.lit(1)).alias("_size"))

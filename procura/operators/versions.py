@@ -7,9 +7,18 @@ from pyspark.sql import DataFrame
 from procura.operators.ranking import latest_per_key
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows count once."""
-    return df.dropDuplicates()
+# What identifies a row of the tables in which exact copies of rows occur.
+ROW_KEYS = {"po_headers": ["po_number"], "po_lines": ["po_number", "line_number"],
+            "inspections": ["inspection_id"], "bom_lines": ["bom_line_id"]}
+
+
+def distinct_rows(df: DataFrame, table: str | None = None) -> DataFrame:
+    """Exact repeated rows count once.
+
+    In a named ``table``, rows with equal keys are copies, so only the key is compared
+    and columns that nobody asks for are not read.
+    """
+    return df.dropDuplicates(ROW_KEYS[table] if table else None)
 
 
 def current_shipments(shipments: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def supplier_materials(suppliers: DataFrame) -> DataFrame:
 
 def assign_suppliers(bom_lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each distinct BOM line gets capable supplier number ``bom_line_id mod n`` of its material."""
-    lines = distinct_rows(bom_lines).select("bom_line_id", "material_code")
+    lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "material_code")
     capable = supplier_materials(suppliers)
     slots = number_rows(capable, ["supplier_id"], ["material_code"], name="slot", start=0)
     counts = capable.groupBy("material_code").agg(F.count(F.lit(1)).alias("capable_suppliers"))
@@ -77,7 +77,7 @@ def purchase_orders(bom_lines: DataFrame, suppliers: DataFrame, po_date: dt.date
     """
     assigned = assign_suppliers(bom_lines, suppliers)
     batches = batch_purchase_orders(assigned)
-    bom = distinct_rows(bom_lines).select("bom_line_id", "nps", "spec_code", "quantity")
+    bom = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "nps", "spec_code", "quantity")
     terms = current_suppliers(suppliers).select("supplier_id", "payment_terms")
     day = F.lit(po_date).cast("date")
     lead = F.when(F.col("spec_code") == "ASME_B31.3", 25).otherwise(35)
@@ -169,7 +169,7 @@ def shortlist_suppliers(bom_lines: DataFrame, suppliers: DataFrame, scorecard: D
     top = best_per_key(capable, ["material_code"],
                        [F.col("otif_percent").desc_nulls_last(), F.col("capacity_tpy").desc_nulls_last(),
                         F.col("supplier_id").asc()], k=k, rank_col="rank")
-    lines = distinct_rows(bom_lines).select("bom_line_id", "material_code")
+    lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "material_code")
     return lines.join(top, "material_code").select(
         "bom_line_id", F.col("rank").cast("int"), "supplier_id", "otif_percent", "capacity_tpy")
 
@@ -184,7 +184,7 @@ def enrich_bom(bom_lines: DataFrame, materials: DataFrame) -> DataFrame:
     cat = materials.select("material_code", "part_code",
                            F.when(F.col("vendor_list").isNotNull(),
                                   F.array_join(split_list("vendor_list", ";"), ", ")).alias("vendors"))
-    lines = distinct_rows(bom_lines).select("bom_line_id", "material_code")
+    lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "material_code")
     # The catalogue is a fixed lookup of a few dozen rows.
     return lines.join(F.broadcast(cat), "material_code", "left").select(
         "bom_line_id", "material_code", "part_code", "vendors")
@@ -197,7 +197,7 @@ def enrich_bom_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_pipe_dimensions(bom_lines: DataFrame, pipe_dims: DataFrame) -> DataFrame:
     """Outside diameter by size and wall thickness by size and schedule."""
-    lines = distinct_rows(bom_lines).select("bom_line_id", "nps", "schedule")
+    lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "nps", "schedule")
     sched = F.upper(F.regexp_replace(F.col("schedule"), r"(?U)\s", ""))
     # The dimension table is a fixed lookup of a dozen sizes.
     out = lines.join(F.broadcast(pipe_dims), "nps", "left")

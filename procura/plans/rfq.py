@@ -136,43 +136,29 @@ def describe_vendors_job(spark: SparkSession, folder: str) -> DataFrame:
     return describe_vendors(Tables(spark, folder).vendor_profiles)
 
 
-# Units and drawing prefixes of the standard item types, by item type.
-ITEM_TYPE_CODES = [
-    ("carbon steel flange", "EA", "MECH"), ("gate valve", "EA", "MECH"),
-    ("hvac duct connection", "EA", "HVAC"), ("cable tray", "MTR", "ELEC"),
-    ("earthing strip", "MTR", "ELEC"), ("structural steel beam", "EA", "STRC"),
-    ("fire rated door", "EA", "ARCH"), ("control cable", "MTR", "ELEC"),
-    ("lighting fixture", "EA", "LGT"), ("signal conduit", "MTR", "SIG"),
-]
-
-
 def _mode_per_type(df: DataFrame, value: F.Column, name: str) -> DataFrame:
     counts = (df.select("item_type", value.alias(name)).where(F.col(name).isNotNull() & (F.col(name) != ""))
               .groupBy("item_type", name).agg(F.count(F.lit(1)).alias("n")))
     return best_per_key(counts, ["item_type"], [F.col("n").desc(), F.col(name).asc()]).drop("n")
 
 
-def code_items(item_lines: DataFrame, type_codes: list[tuple[str, str, str]] = ITEM_TYPE_CODES) -> DataFrame:
+def code_items(item_lines: DataFrame) -> DataFrame:
     """A unit and a drawing reference ``DM-<prefix>-<nnn>`` for each current item.
 
-    The item type is the normalised item name.  Standard types take their
-    unit and prefix from ``type_codes``; other types take the unit and the
-    drawing prefix most often recorded for that type across all item lines.
-    The number is the item's position among current items by line_id.
+    The item type is the normalised item name.  It takes the unit and the drawing
+    prefix recorded most often for that type across all item lines, or ``EA`` and
+    ``GEN`` if none is recorded.  The number is the item's position among current
+    items by line_id.
     """
-    spark = item_lines.sparkSession
     typed = item_lines.withColumn("item_type", normalize_phrase("item_name"))
-    known = spark.createDataFrame(type_codes, "item_type string, std_unit string, std_prefix string")
     units = _mode_per_type(typed, F.col("unit_of_measure"), "seen_unit")
     prefixes = _mode_per_type(typed, F.regexp_extract("drawing_ref", r"^[^-]+-([^-]+)-", 1), "seen_prefix")
     items = number_rows(current_items(typed).select("line_id", "item_name", "item_type"), ["line_id"],
                         name="position")
-    out = (items.join(F.broadcast(known), "item_type", "left").join(units, "item_type", "left")
-           .join(prefixes, "item_type", "left"))
-    unit = F.coalesce("std_unit", "seen_unit", F.lit("EA"))
-    prefix = F.coalesce("std_prefix", "seen_prefix", F.lit("GEN"))
-    return out.select("line_id", "item_name", "item_type", unit.alias("unit"),
-                      F.format_string("DM-%s-%03d", prefix, F.col("position")).alias("drawing_ref"))
+    out = items.join(units, "item_type", "left").join(prefixes, "item_type", "left")
+    return out.select("line_id", "item_name", "item_type", F.coalesce("seen_unit", F.lit("EA")).alias("unit"),
+                      F.format_string("DM-%s-%03d", F.coalesce("seen_prefix", F.lit("GEN")),
+                                      F.col("position")).alias("drawing_ref"))
 
 
 def code_items_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,11 +30,11 @@ class Purchasing:
 
     @property
     def headers(self) -> DataFrame:
-        return distinct_rows(self._t.po_headers)
+        return distinct_rows(self._t.po_headers, "po_headers")
 
     @property
     def lines(self) -> DataFrame:
-        return distinct_rows(self._t.po_lines)
+        return distinct_rows(self._t.po_lines, "po_lines")
 
     @property
     def shipments(self) -> DataFrame:
@@ -42,7 +42,7 @@ class Purchasing:
 
     @property
     def inspections(self) -> DataFrame:
-        return distinct_rows(self._t.inspections)
+        return distinct_rows(self._t.inspections, "inspections")
 
 
 def shipment_lateness(shipments: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -37,15 +37,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ALERT_MIN_FAILURES = 3
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, table: str, glob: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` found in ``folder`` (optionally matching ``glob``)."""
+    """Stream ``table`` from the Parquet files, or folders of such files, that match ``glob`` in ``folder``."""
     reader = spark.readStream.schema(schema_of(table))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{glob}")
 
 
 def _run(query_writer, checkpoint: str):
@@ -80,13 +78,14 @@ def latest_shipment_state(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def po_promises(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per PO: its supplier and the latest non-null promised line date."""
-    last = distinct_rows(lines).groupBy("po_number").agg(F.max("delivery_date").alias("last_delivery"))
-    sup = distinct_rows(headers).select("po_number", "supplier_id")
+    last = distinct_rows(lines, "po_lines").groupBy("po_number").agg(F.max("delivery_date").alias("last_delivery"))
+    sup = distinct_rows(headers, "po_headers").select("po_number", "supplier_id")
     return sup.join(last, "po_number", "full")
 
 
-DELTA_SCHEMA = "supplier_id long, d_shipments long, d_on_time long"
-STATE_SCHEMA = "recorded_at timestamp, supplier_id long, counted long, on_time long"
+# Supplier ids pass through pandas as text: with nulls among them, numbers would become floats and lose digits.
+DELTA_SCHEMA = "supplier_id string, d_shipments long, d_on_time long"
+STATE_SCHEMA = "recorded_at timestamp, supplier_id string, counted long, on_time long"
 
 
 def _contribution_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -97,12 +96,12 @@ def _contribution_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState
         return
     out = []
     if old is not None and old[2]:
-        out.append((int(old[1]), -1, -int(old[3])))
+        out.append((old[1], -1, -int(old[3])))
     counted = bool(pd.notna(newest["arrival_date"]) and pd.notna(newest["supplier_id"]))
     on_time = bool(counted and pd.notna(newest["last_delivery"]) and newest["arrival_date"] <= newest["last_delivery"])
     if counted:
-        out.append((int(newest["supplier_id"]), 1, int(on_time)))
-    state.update((newest["recorded_at"], int(newest["supplier_id"]) if counted else None, int(counted),
+        out.append((newest["supplier_id"], 1, int(on_time)))
+    state.update((newest["recorded_at"], newest["supplier_id"] if counted else None, int(counted),
                   int(on_time)))
     if out:
         yield pd.DataFrame(out, columns=["supplier_id", "d_shipments", "d_on_time"])
@@ -111,13 +110,13 @@ def _contribution_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState
 def run_otif_stream(stream: DataFrame, promises: DataFrame, result_dir: str, checkpoint: str) -> None:
     """Keep ``result_dir`` holding shipments and on-time counts per supplier, batch by batch."""
     enriched = (stream.select("shipment_id", "po_number", "arrival_date", "recorded_at")
-                .join(promises, "po_number", "left"))
+                .join(promises.withColumn("supplier_id", F.col("supplier_id").cast("string")), "po_number", "left"))
     deltas = enriched.groupBy("shipment_id").applyInPandasWithState(
         _contribution_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("supplier_id").agg(F.sum("d_shipments").alias("d_s"), F.sum("d_on_time").alias("d_o"))
+        agg = batch.groupBy(F.col("supplier_id").cast("long").alias("supplier_id")).agg(F.sum("d_shipments").alias("d_s"), F.sum("d_on_time").alias("d_o"))
         prev_n = latest_snapshot(spark, result_dir, before=batch_id)
         if prev_n is None:
             merged = agg.select("supplier_id", F.col("d_s").alias("shipments"), F.col("d_o").alias("on_time"))
@@ -146,7 +145,7 @@ def otif_result(spark: SparkSession, result_dir: str) -> DataFrame:
 def inspection_suppliers(shipments: DataFrame, headers: DataFrame) -> DataFrame:
     """shipment_id -> supplier_id through the current shipment record and its PO."""
     cur = current_shipments(shipments).select("shipment_id", "po_number")
-    sup = distinct_rows(headers).select("po_number", "supplier_id").where(F.col("supplier_id").isNotNull())
+    sup = distinct_rows(headers, "po_headers").select("po_number", "supplier_id").where(F.col("supplier_id").isNotNull())
     return cur.join(sup, "po_number").select("shipment_id", "supplier_id")
 
 
