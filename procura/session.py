@@ -60,5 +60,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     lost executor costs only the tasks it was running.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
