@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -117,15 +118,19 @@ def vectors(blocks: list[tuple[frozenset, str, float]]) -> np.ndarray:
     """One row of ``SIZE`` numbers for every block."""
     out = np.zeros((len(blocks), SIZE), np.float32)
     for row, (marks, text, linked) in zip(out, blocks):
-        for mark in marks:
-            h = zlib.crc32(mark.encode())
-            row[h % PATH_SIZE] = row[(h >> 16) % PATH_SIZE] = 1
-        words = text.lower().split()
-        np.add.at(row, [PATH_SIZE + zlib.crc32(w.encode()) % WORD_SIZE for w in words], 1 / len(words))
+        row[[k for mark in marks for k in _places(mark)]] = 1
+        words = text.lower().encode().split()
+        row[PATH_SIZE:-3] = np.bincount([zlib.crc32(w) % WORD_SIZE for w in words], minlength=WORD_SIZE) / len(words)
         row[-3:] = linked, np.log1p(len(words)) / 5, text[-1] in ".!?…\"”»"
     return out
 
 
+@lru_cache(maxsize=1 << 14)
+def _places(mark: str) -> tuple[int, int]:
+    h = zlib.crc32(mark.encode())
+    return h % PATH_SIZE, (h >> 16) % PATH_SIZE
+
+
 def marked_label(marks: frozenset) -> int | None:
     """1 if a block's marks say article, 0 if they say anything else, None if they say nothing."""
     return 0 if marks & set(OTHER_MARKS) else 1 if marks & set(ARTICLE_MARKS) else None
