@@ -96,6 +96,27 @@ def link_drawings_job(spark: SparkSession, folder: str) -> DataFrame:
     return link_drawings(Tables(spark, folder).bom_sheets)
 
 
+def drawing_folder_audit(sheets: DataFrame, drawing_files: DataFrame) -> DataFrame:
+    """Drawings that the new BOMs expect against those in the folder: present, missing or stray.
+
+    ``drawing_files`` lists the folder as ``procura.sources.drawings.list_drawings`` does;
+    empty files and files of other types are no drawings.
+    """
+    expected = drawing_manifest(sheets).groupBy("file_name").agg(F.count(F.lit(1)).alias("bom_rows"))
+    found = (drawing_files.where(F.col("path").endswith(".dxf") & (F.col("size_bytes") > 0))
+             .groupBy(file_name("path").alias("file_name"))
+             .agg(F.count(F.lit(1)).alias("files"), F.max("modified_at").alias("last_modified")))
+    status = F.when(F.col("files").isNull(), "missing").when(F.col("bom_rows").isNull(), "stray").otherwise("present")
+    return expected.join(found, "file_name", "full").select(
+        "file_name", F.coalesce("bom_rows", F.lit(0)).alias("bom_rows"), F.coalesce("files", F.lit(0)).alias("files"),
+        "last_modified", status.alias("status"))
+
+
+def drawing_folder_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return drawing_folder_audit(t.bom_sheets, t.drawing_files)
+
+
 # --------------------------------------------------------------- matching
 
 METHODS = {
@@ -252,6 +273,15 @@ SELECT source_file, row_no,
 FROM bom_sheets WHERE starts_with(source_file, 'new/')
 """
 
+DRAWING_FOLDER_AUDIT_SQL = """
+WITH e AS (SELECT file_name, count(*) AS b FROM (""" + DRAWING_MANIFEST_SQL + """) GROUP BY ALL),
+f AS (SELECT string_split(path, '/')[-1] AS file_name, count(*) AS n, max(modified_at) AS last_modified
+      FROM drawing_files WHERE suffix(path, '.dxf') AND size_bytes > 0 GROUP BY ALL)
+SELECT file_name, coalesce(b, 0) AS bom_rows, coalesce(n, 0) AS files, last_modified,
+       CASE WHEN n IS NULL THEN 'missing' WHEN b IS NULL THEN 'stray' ELSE 'present' END AS status
+FROM e FULL JOIN f USING (file_name)
+"""
+
 LINK_DRAWINGS_SQL = """
 WITH m AS (""" + DRAWING_MANIFEST_SQL + """),
 files AS (SELECT DISTINCT file_name FROM m),

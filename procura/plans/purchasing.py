@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.functions.text import split_list
 from procura.operators.ranking import best_per_key, number_rows
 from procura.operators.versions import current_suppliers, distinct_rows
 from procura.plans.scorecard import Purchasing, material_key, scorecard_from
-from procura.session import fresh_dir
+from procura.session import fresh_dir, saved
+from procura.sources.delimited import write_table_csv
 from procura.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 5, 10)
@@ -156,19 +157,20 @@ def document_register_job(spark: SparkSession, folder: str) -> DataFrame:
     return document_register(Tables(spark, folder).suppliers)
 
 
-def shortlist_suppliers(bom_lines: DataFrame, suppliers: DataFrame, scorecard: DataFrame, k: int = 3
-                        ) -> DataFrame:
-    """Top ``k`` capable suppliers per BOM line by on-time rate, then capacity, then id.
-
-    The ranking depends on the material only, so it is computed once per
-    material and joined to the lines.
-    """
+def ranked_suppliers(suppliers: DataFrame, scorecard: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` capable suppliers per material by on-time rate, then capacity, then id."""
     cur = current_suppliers(suppliers).select("supplier_id", "capacity_tpy")
     capable = (supplier_materials(suppliers).join(cur, "supplier_id")
                .join(scorecard.select("supplier_id", "otif_percent"), "supplier_id", "left"))
-    top = best_per_key(capable, ["material_code"],
-                       [F.col("otif_percent").desc_nulls_last(), F.col("capacity_tpy").desc_nulls_last(),
-                        F.col("supplier_id").asc()], k=k, rank_col="rank")
+    return best_per_key(capable, ["material_code"],
+                        [F.col("otif_percent").desc_nulls_last(), F.col("capacity_tpy").desc_nulls_last(),
+                         F.col("supplier_id").asc()], k=k, rank_col="rank")
+
+
+def shortlist_suppliers(bom_lines: DataFrame, suppliers: DataFrame, scorecard: DataFrame, k: int = 3
+                        ) -> DataFrame:
+    """Top ``k`` capable suppliers per BOM line, ranked once per material and joined to the lines."""
+    top = ranked_suppliers(suppliers, scorecard, k)
     lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "material_code")
     return lines.join(top, "material_code").select(
         "bom_line_id", F.col("rank").cast("int"), "supplier_id", "otif_percent", "capacity_tpy")
@@ -179,15 +181,78 @@ def shortlist_suppliers_job(spark: SparkSession, folder: str) -> DataFrame:
     return shortlist_suppliers(t.bom_lines, t.suppliers, scorecard_from(Purchasing(spark, folder)))
 
 
-def enrich_bom(bom_lines: DataFrame, materials: DataFrame) -> DataFrame:
-    """Part code and approved vendor list of each distinct BOM line's material."""
+def bom_rfq_panels(spark: SparkSession, bom_lines: DataFrame, suppliers: DataFrame, scorecard: DataFrame,
+                   out_dir: str, as_of: dt.date = DEFAULT_AS_OF, k: int = 3, days_to_quote: int = 7) -> DataFrame:
+    """Ask the ``k`` best suppliers of every distinct BOM item to quote its total quantity.
+
+    Writes the panels, one request per supplier (a headed CSV file in the supplier's own
+    folder, listing its items) and, under ``unquoted``, the BOM lines nobody can supply.
+    Returns the panels, one row per item and supplier.
+    """
+    item = ["material_code", "nps", "schedule", "spec_code", "test_temp_c"]
+    lines = distinct_rows(bom_lines, "bom_lines")
+    ranked = saved(ranked_suppliers(suppliers, scorecard, k), "ranked-suppliers")
+    (lines.join(ranked.select("material_code").distinct(), "material_code", "left_anti")
+     .write.mode("overwrite").parquet(f"{out_dir}/unquoted"))
+    items = lines.groupBy(*item).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"))
+    panels = items.join(ranked, "material_code").select(
+        "supplier_id", *item, F.col("rank").cast("int"), "lines", "quantity",
+        F.date_add(F.lit(as_of).cast("date"), days_to_quote).alias("quote_deadline"))
+    panels.write.mode("overwrite").parquet(f"{out_dir}/rfq_panels")
+    written = spark.read.parquet(f"{out_dir}/rfq_panels")
+    (written.drop("rank").repartition("supplier_id").write.mode("overwrite").partitionBy("supplier_id")
+     .option("header", "true").csv(f"{out_dir}/requests"))
+    return written
+
+
+def bom_rfq_panels_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return bom_rfq_panels(spark, t.bom_lines, t.suppliers, scorecard_from(Purchasing(spark, folder)),
+                          fresh_dir(spark, "bom-rfq"))
+
+
+def weld_qualification_gaps(bom_lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """For each material and test temperature of the BOM, the suppliers that can deliver and that may weld it.
+
+    A certified procedure tested at some temperature covers that one and all warmer ones;
+    lines without a test temperature need the certificate only.  Needs and tested
+    procedures are put in one order, the coldest first and those without a temperature
+    last, where a running count of certified suppliers answers every need.
+    """
+    needs = (distinct_rows(bom_lines, "bom_lines").groupBy("material_code", "test_temp_c")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity")))
+    held = (current_suppliers(suppliers)
+            .select(F.explode(F.array_distinct("material_codes")).alias("material_code"),
+                    F.col("weld_spec.impact_test_temp_c").alias("test_temp_c"), F.col("weld_spec.certified").alias("ok"))
+            .groupBy("material_code", "test_temp_c")
+            .agg(F.count(F.lit(1)).alias("capable"), F.count_if("ok").alias("certified")))
+    material = Window.partitionBy("material_code")
+    colder = (material.orderBy(F.col("test_temp_c").asc_nulls_last())
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (needs.unionByName(held, allowMissingColumns=True)
+            .withColumn("capable_suppliers", F.coalesce(F.sum("capable").over(material), F.lit(0)))
+            .withColumn("qualified_suppliers", F.coalesce(F.sum("certified").over(colder), F.lit(0)))
+            .where(F.col("lines").isNotNull()).drop("capable", "certified"))
+
+
+def weld_qualification_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return weld_qualification_gaps(t.bom_lines, t.suppliers)
+
+
+def with_catalogue(lines: DataFrame, materials: DataFrame) -> DataFrame:
+    """``lines`` with the part code and approved vendors of their material."""
     cat = materials.select("material_code", "part_code",
                            F.when(F.col("vendor_list").isNotNull(),
                                   F.array_join(split_list("vendor_list", ";"), ", ")).alias("vendors"))
-    lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "material_code")
     # The catalogue is a fixed lookup of a few dozen rows.
-    return lines.join(F.broadcast(cat), "material_code", "left").select(
-        "bom_line_id", "material_code", "part_code", "vendors")
+    return lines.join(F.broadcast(cat), "material_code", "left")
+
+
+def enrich_bom(bom_lines: DataFrame, materials: DataFrame) -> DataFrame:
+    """Part code and approved vendor list of each distinct BOM line's material."""
+    lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "material_code")
+    return with_catalogue(lines, materials).select("bom_line_id", "material_code", "part_code", "vendors")
 
 
 def enrich_bom_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,16 +260,20 @@ def enrich_bom_job(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_bom(t.bom_lines, t.materials)
 
 
-def attach_pipe_dimensions(bom_lines: DataFrame, pipe_dims: DataFrame) -> DataFrame:
-    """Outside diameter by size and wall thickness by size and schedule."""
-    lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "nps", "schedule")
+def with_pipe_dimensions(lines: DataFrame, pipe_dims: DataFrame) -> DataFrame:
+    """``lines`` with their outside diameter by size and wall thickness by size and schedule."""
     sched = F.upper(F.regexp_replace(F.col("schedule"), r"(?U)\s", ""))
     # The dimension table is a fixed lookup of a dozen sizes.
-    out = lines.join(F.broadcast(pipe_dims), "nps", "left")
-    return out.select(
-        "bom_line_id", "nps", "schedule", "od_mm",
-        F.when(sched == "SCH40", F.col("sch40_thk_mm")).when(sched == "SCH80", F.col("sch80_thk_mm"))
-        .alias("wall_thickness_mm"))
+    return (lines.join(F.broadcast(pipe_dims), "nps", "left")
+            .withColumn("wall_thickness_mm", F.when(sched == "SCH40", F.col("sch40_thk_mm"))
+                        .when(sched == "SCH80", F.col("sch80_thk_mm")))
+            .drop("sch40_thk_mm", "sch80_thk_mm"))
+
+
+def attach_pipe_dimensions(bom_lines: DataFrame, pipe_dims: DataFrame) -> DataFrame:
+    """Outside diameter and wall thickness of each distinct BOM line."""
+    lines = distinct_rows(bom_lines, "bom_lines").select("bom_line_id", "nps", "schedule")
+    return with_pipe_dimensions(lines, pipe_dims).select("bom_line_id", "nps", "schedule", "od_mm", "wall_thickness_mm")
 
 
 def attach_pipe_dimensions_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,6 +281,43 @@ def attach_pipe_dimensions_job(spark: SparkSession, folder: str) -> DataFrame:
     return attach_pipe_dimensions(t.bom_lines, t.pipe_dims)
 
 
+def last_prices(lines: DataFrame, headers: DataFrame, as_of: dt.date, currency: str = "USD") -> DataFrame:
+    """The price of each material and unit in the latest order up to ``as_of``."""
+    orders = (headers.where((F.col("currency_code") == currency) & (F.col("po_date") <= F.lit(as_of).cast("date")))
+              .select("po_number", "po_date"))
+    return (lines.where(F.col("unit_price").isNotNull())
+            .select("po_number", "line_number", material_key().alias("material"),
+                    F.lower(F.trim("uom")).alias("unit"), "unit_price")
+            .join(orders, "po_number").groupBy("material", "unit")
+            .agg(F.max_by("unit_price", F.struct("po_date", "po_number", "line_number")).alias("last_unit_price")))
+
+
+def bom_scope_build(spark: SparkSession, bom_lines: DataFrame, materials: DataFrame, pipe_dims: DataFrame,
+                    lines: DataFrame, headers: DataFrame, out_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every BOM line with dimensions, part code, approved vendors and a cost from the last price paid.
+
+    The scope is written as a table and as headed CSV for people to read.
+    """
+    bom = (distinct_rows(bom_lines, "bom_lines")
+           .select("bom_line_id", "material_code", "nps", "schedule", "quantity",
+                   F.when(F.col("nps").isNotNull(), "ft").otherwise("pcs").alias("unit"),
+                   material_key("material_code").alias("material")))
+    scope = (with_pipe_dimensions(with_catalogue(bom, materials), pipe_dims)
+             .join(last_prices(lines, headers, as_of), ["material", "unit"], "left")
+             .select("bom_line_id", "material_code", "quantity", "unit", "od_mm", "wall_thickness_mm", "part_code",
+                     "vendors", "last_unit_price",
+                     (F.col("quantity") * F.col("last_unit_price")).cast("decimal(38,2)").alias("estimated_cost")))
+    scope.write.mode("overwrite").parquet(f"{out_dir}/bom_scope")
+    written = spark.read.parquet(f"{out_dir}/bom_scope")
+    write_table_csv(written, f"{out_dir}/bom_scope_csv")
+    return written
+
+
+def bom_scope_build_job(spark: SparkSession, folder: str) -> DataFrame:
+    t, p = Tables(spark, folder), Purchasing(spark, folder)
+    return bom_scope_build(spark, t.bom_lines, t.materials, t.pipe_dims, p.lines, p.headers, fresh_dir(spark, "bom-scope"))
+
+
 def conform_pipe_dimensions(pipe_dims: DataFrame, sizes: list[str] | None = None) -> DataFrame:
     """Conformed names for the three dimension columns, for the listed sizes only."""
     df = pipe_dims if sizes is None else pipe_dims.where(F.col("nps").isin(list(sizes)))
@@ -319,6 +425,31 @@ CONFORM_PIPE_DIMENSIONS_SQL = """
 SELECT nps AS nominal_size, od_mm AS outside_diameter_mm, sch40_thk_mm AS wall_thickness_mm FROM pipe_dims
 """
 
+WELD_QUALIFICATION_GAPS_SQL = "WITH " + CURRENT_SUPPLIERS_SQL + """,
+need AS (SELECT material_code, test_temp_c, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity
+         FROM bom GROUP BY ALL),
+able AS (SELECT cap.material_code, weld_spec.certified AS ok, weld_spec.impact_test_temp_c AS t
+         FROM cap JOIN cur USING (supplier_id))
+SELECT n.material_code, test_temp_c, lines, quantity, count(a.material_code) AS capable_suppliers,
+       count(*) FILTER (ok AND (test_temp_c IS NULL OR t <= test_temp_c)) AS qualified_suppliers
+FROM need n LEFT JOIN able a ON a.material_code = n.material_code GROUP BY ALL
+"""
+
+BOM_SCOPE_BUILD_SQL = "WITH " + CURRENT_SUPPLIERS_SQL + """,
+e AS (""" + ENRICH_BOM_SQL + """), d AS (""" + ATTACH_PIPE_DIMENSIONS_SQL + """),
+paid AS (SELECT upper(trim(material_id)) AS material, lower(trim(uom)) AS unit, unit_price
+         FROM (SELECT DISTINCT * FROM po_lines) l JOIN (SELECT DISTINCT * FROM po_headers) h USING (po_number)
+         WHERE unit_price IS NOT NULL AND currency_code = 'USD' AND po_date <= DATE '2025-05-10'
+         QUALIFY row_number() OVER (PARTITION BY material, unit
+                                    ORDER BY po_date DESC, po_number DESC, line_number DESC) = 1)
+SELECT bom_line_id, b.material_code, b.quantity, CASE WHEN b.nps IS NULL THEN 'pcs' ELSE 'ft' END AS unit, od_mm,
+       wall_thickness_mm, part_code, vendors, unit_price AS last_unit_price,
+       CAST(b.quantity * unit_price AS DECIMAL(38,2)) AS estimated_cost
+FROM bom b JOIN e USING (bom_line_id) JOIN d USING (bom_line_id)
+LEFT JOIN paid ON paid.material = upper(trim(b.material_code))
+              AND paid.unit = CASE WHEN b.nps IS NULL THEN 'pcs' ELSE 'ft' END
+"""
+
 SPEND_BY_SUPPLIER_MATERIAL_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM po_lines), headers AS (SELECT DISTINCT * FROM po_headers)
 SELECT h.supplier_id, upper(trim(l.material_id)) AS material, count(*) AS lines,

@@ -16,7 +16,7 @@ from procura.operators.components import connected_components, with_cluster_size
 from procura.operators.ranking import latest_per_key
 from procura.operators.versions import current_suppliers, distinct_rows
 from procura.schemas import columns_of
-from procura.session import fresh_dir
+from procura.session import fresh_dir, saved
 from procura.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
 from procura.tables import Tables
 
@@ -138,6 +138,44 @@ def vendor_profile_resolution_job(spark: SparkSession, folder: str) -> DataFrame
     return vendor_profile_resolution(Tables(spark, folder).vendor_profiles)
 
 
+# ------------------------------------------------------ company directory
+
+# Last words of a company name that do not tell companies apart.
+COMPANY_SUFFIXES = ["llc", "inc", "co", "ltd", "sa", "gmbh", "group", "holdings", "industries", "sons", "&"]
+
+
+def company_key(name: str) -> F.Column:
+    """A company's name without accents, case, '.', ',' and trailing legal or general words."""
+    plain = F.trim(F.regexp_replace(F.regexp_replace(fold_name(name), "[.,]", ""), " +", " "))
+    return F.regexp_replace(plain, f"( ({'|'.join(COMPANY_SUFFIXES)}))+$", "")
+
+
+def company_directory(suppliers: DataFrame, vendors: DataFrame, sheets: DataFrame, materials: DataFrame) -> DataFrame:
+    """Every company named in the four tables, and how often each table names it.
+
+    Names are counted per table before they are normalised, so each distinct spelling is
+    normalised once.
+    """
+    def named(df: DataFrame, column: str, count: str) -> DataFrame:
+        return df.groupBy(F.col(column).alias("name")).agg(F.count(F.lit(1)).alias(count))
+
+    approved = materials.select("material_id", F.explode(F.split("vendor_list", ";")).alias("name")).distinct()
+    names = named(current_suppliers(suppliers), "company_name", "suppliers")
+    for part in (named(vendors, "vendor_name", "vendor_profiles"), named(sheets, "supplier", "bom_rows"), approved):
+        names = names.unionByName(part, allowMissingColumns=True)
+    counts = ["suppliers", "vendor_profiles", "bom_rows", "approved_materials"]
+    found = (names.where(F.col("name").isNotNull()).withColumn("company_key", company_key("name"))
+             .where("company_key != ''").groupBy("company_key")
+             .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts[:3]],
+                  F.count_distinct("material_id").alias(counts[3])))
+    return found.withColumn("sources", sum(((F.col(c) > 0).cast("int") for c in counts), F.lit(0)))
+
+
+def company_directory_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return saved(company_directory(t.suppliers, t.vendor_profiles, t.bom_sheets, t.materials), "company-directory")
+
+
 # Reference SQL (DuckDB) for the supplier queries, over the tables as views.
 CURRENT_SUPPLIER_ROWS_SQL = """
 SELECT * EXCLUDE (rn) FROM (

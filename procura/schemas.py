@@ -42,6 +42,8 @@ SCHEMAS: dict[str, str] = {
     "bom_sheets": ("source_file string, row_no int, item_id string, description string, quantity int, "
                    "unit_of_measure string, specification string, material_category string, "
                    "drawing_reference string, required_delivery_date date, supplier string"),
+    "unit_weights": "material_code string, uom string, kg_per_unit double",
+    "drawing_files": "path string, size_bytes bigint, modified_at timestamp",
 }
 
 

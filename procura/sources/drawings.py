@@ -1,4 +1,4 @@
-"""Listing drawing files in a folder as a table of names."""
+"""Listing the drawing files of a folder as a table."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from procura.functions.text import file_name
 
 
 def list_drawings(spark: SparkSession, path: str, glob: str = "*.dxf") -> DataFrame:
-    """``path, file_name`` of every drawing file below ``path``; file contents are not read."""
+    """``path, size_bytes, modified_at, file_name`` of every drawing file below ``path``; contents are not read."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path"))
-    return files.select("path", file_name("path").alias("file_name"))
+             .option("recursiveFileLookup", "true").load(path))
+    return files.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"),
+                        file_name("path").alias("file_name"))

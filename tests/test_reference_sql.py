@@ -2,7 +2,7 @@
 
 import pytest
 
-from procura.plans import bom, purchasing, quality, rfq, rules, scorecard, scoping, suppliers
+from procura.plans import bom, purchasing, quality, rfq, rules, scorecard, scoping, spending, suppliers
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -48,6 +48,13 @@ CASES = [
     (rules.eligible_vendors_job, rules.ELIGIBLE_VENDORS_SQL),
     (rules.flag_urgency_job, rules.FLAG_URGENCY_SQL),
     (rfq.describe_vendors_job, rfq.DESCRIBE_VENDORS_SQL),
+    (spending.price_variance_by_material_job, spending.PRICE_VARIANCE_BY_MATERIAL_SQL),
+    (spending.open_order_exposure_job, spending.OPEN_ORDER_EXPOSURE_SQL),
+    (spending.order_consolidation_job, spending.ORDER_CONSOLIDATION_SQL),
+    (purchasing.weld_qualification_gaps_job, purchasing.WELD_QUALIFICATION_GAPS_SQL),
+    (purchasing.bom_scope_build_job, purchasing.BOM_SCOPE_BUILD_SQL),
+    (bom.drawing_folder_audit_job, bom.DRAWING_FOLDER_AUDIT_SQL),
+    (rules.project_certification_gaps_job, rules.PROJECT_CERTIFICATION_GAPS_SQL),
 ]
 
 
@@ -56,3 +63,11 @@ CASES = [
 def test_query_matches_reference_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_capacity_utilisation_matches_reference_sql(spark, scale):
+    # Sums of floating-point weights differ in their last digits with the order of addition.
+    folder = data_dir(scale)
+    assert_same(spending.supplier_capacity_utilisation_job(spark, folder), folder,
+                spending.SUPPLIER_CAPACITY_UTILISATION_SQL, places=7)
