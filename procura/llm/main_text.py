@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procura.llm.texts import slices
+from procura.llm.texts import slices, word_hashes
 
 # Elements without content, elements whose content is no text, and elements that do not end a line.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -117,18 +117,22 @@ def blocks_of(html: str | None) -> list[tuple[frozenset, str, float]]:
 def vectors(blocks: list[tuple[frozenset, str, float]]) -> np.ndarray:
     """One row of ``SIZE`` numbers for every block."""
     out = np.zeros((len(blocks), SIZE), np.float32)
+    hashes, ends = word_hashes(pa.array([text for _, text, _ in blocks], pa.string()))
+    counts = np.diff(ends)
+    place = np.repeat(np.arange(len(blocks)) * WORD_SIZE, counts) + (hashes % np.uint64(WORD_SIZE)).astype(np.int64)
+    words = np.bincount(place, minlength=len(blocks) * WORD_SIZE).reshape(-1, WORD_SIZE)
+    out[:, PATH_SIZE:-3] = words / np.maximum(counts, 1)[:, None]
+    out[:, -2] = np.log1p(counts) / 5
     for row, (marks, text, linked) in zip(out, blocks):
-        row[[k for mark in marks for k in _places(mark)]] = 1
-        words = text.lower().encode().split()
-        row[PATH_SIZE:-3] = np.bincount([zlib.crc32(w) % WORD_SIZE for w in words], minlength=WORD_SIZE) / len(words)
-        row[-3:] = linked, np.log1p(len(words)) / 5, text[-1] in ".!?…\"”»"
+        row[_places(marks)] = 1
+        row[-3], row[-1] = linked, text[-1] in ".!?…\"”»"
     return out
 
 
 @lru_cache(maxsize=1 << 14)
-def _places(mark: str) -> tuple[int, int]:
-    h = zlib.crc32(mark.encode())
-    return h % PATH_SIZE, (h >> 16) % PATH_SIZE
+def _places(marks: frozenset) -> np.ndarray:
+    hashes = [zlib.crc32(mark.encode()) for mark in marks]
+    return np.array([k % PATH_SIZE for h in hashes for k in (h, h >> 16)], np.int64)
 
 
 def marked_label(marks: frozenset) -> int | None:
