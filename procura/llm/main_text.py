@@ -271,8 +271,11 @@ def train(pages: DataFrame, html_col: str = "html", sample: int = 300, max_chars
     other marked blocks teach nothing and are left out here; they are extracted
     like all others.
     """
-    rows = (pages.select(F.col(html_col).alias("html")).where(F.length("html").between(1, max_chars)).distinct()
-            .orderBy(F.xxhash64("html"), "html").limit(sample).collect())
+    usable = (pages.select(F.col(html_col).alias("html")).where(F.length("html").between(1, max_chars))
+              .withColumn("key", F.xxhash64("html")))
+    # Only hashes are sorted; the pages that belong to the first ones are fetched afterwards.
+    keys = [r.key for r in usable.select("key").distinct().orderBy("key").limit(sample).collect()]
+    rows = usable.where(F.col("key") <= max(keys, default=0)).dropDuplicates(["key"]).orderBy("key").limit(sample).collect()
     known = []
     for row in rows:
         page = [(b, y) for b in blocks_of(row.html) if (y := marked_label(b[0])) is not None]
