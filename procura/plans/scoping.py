@@ -26,7 +26,7 @@ from procura.functions.text import has_visible_char
 from procura.operators.containment import containment_pairs
 from procura.operators.ranking import best_per_key
 from procura.operators.tfidf import text_weights
-from procura.session import fresh_dir
+from procura.session import fresh_dir, saved
 from procura.tables import Tables
 
 NO_MATCH_VENDOR = "No optimal match found"
@@ -91,7 +91,8 @@ def best_vendor_per_text(items: DataFrame, vendors: DataFrame,
     vendor_seq among them stands for all.  Items sharing no term are absent.
     """
     texts, n_docs = _corpus(items, vendors)
-    weights = text_weights(texts, n_docs, stop_words)
+    # Both sides of the term join below read the weights, so they are worked out once.
+    weights = saved(text_weights(texts, n_docs, stop_words), "term-weights")
     item_texts = items.select(_item_text().alias("item_text")).distinct()
     vendor_texts = vendors.groupBy(_vendor_text().alias("vendor_text")).agg(
         F.min("vendor_seq").alias("vendor_seq"))
@@ -143,9 +144,11 @@ def match_vendors(items: DataFrame, vendors: DataFrame, threshold: float = 0.5,
     )
 
 
-def match_vendors_job(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+def match_vendors_job(spark: SparkSession, folder: str, threshold: float = 0.5,
+                      stop_words: Iterable[str] = ()) -> DataFrame:
+    """``stop_words`` do not count as shared terms; ``StopWordsRemover.loadDefaultStopWords("english")`` lists some."""
     t = Tables(spark, folder)
-    return match_vendors(current_items(t.item_lines), t.vendor_profiles, threshold)
+    return match_vendors(current_items(t.item_lines), t.vendor_profiles, threshold, stop_words)
 
 
 # --------------------------------------------------------- history match
@@ -242,6 +245,13 @@ def assemble_scope_job(spark: SparkSession, folder: str) -> DataFrame:
     return scope_for(t.item_lines, t.vendor_profiles)
 
 
+def _vendor_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor columns of the scope, without its specifications."""
+    t = Tables(spark, folder)
+    return (match_vendors(current_items(t.item_lines), t.vendor_profiles, WORKFLOW_THRESHOLD)
+            .withColumnRenamed("vendor_lead_time", "lead_time_days"))
+
+
 # Region keys tried in this order; the first one found in the lower-cased
 # region sets the cost multiplier, otherwise 1.0.
 REGION_MULTIPLIERS = [("usa", "1.2"), ("europe", "1.1"), ("asia", "0.9"), ("middle east", "1.0")]
@@ -258,8 +268,7 @@ def estimate_cost(scope: DataFrame, base: float = 1000.0,
 
 
 def estimate_cost_job(spark: SparkSession, folder: str, base: float = 1000.0) -> DataFrame:
-    t = Tables(spark, folder)
-    return estimate_cost(scope_for(t.item_lines, t.vendor_profiles), base)
+    return estimate_cost(_vendor_scope(spark, folder), base)
 
 
 def assess_risk(scope: DataFrame) -> DataFrame:
@@ -280,8 +289,7 @@ def assess_risk(scope: DataFrame) -> DataFrame:
 
 
 def assess_risk_job(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return assess_risk(scope_for(t.item_lines, t.vendor_profiles))
+    return assess_risk(_vendor_scope(spark, folder))
 
 
 # -------------------------------------------------------- summary, checks
@@ -292,9 +300,9 @@ def workflow_summary(item_lines: DataFrame, vendors: DataFrame, run_ts: dt.datet
     """Row counts of the inputs and of each stage, one row per stage."""
     items = current_items(item_lines)
     if mappings is None:
-        mappings = match_vendors(items, vendors, WORKFLOW_THRESHOLD)
+        mappings = saved(match_vendors(items, vendors, WORKFLOW_THRESHOLD), "vendor-mapping")
     if specs is None:
-        specs = recommend_specs(items, history_items(item_lines))
+        specs = saved(recommend_specs(items, history_items(item_lines)), "spec-recommendations")
     if scope is None:
         scope = assemble_scope(mappings, specs)
     stages = [
