@@ -9,7 +9,12 @@ on read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +27,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Null is written as an empty unquoted field and empty text as "".
-WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
 # On read, only an unquoted empty field is null: a null marker no text uses
 # keeps the quoted empty field as empty text.
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
@@ -54,8 +57,27 @@ def to_csv_columns(df: DataFrame) -> DataFrame:
 
 
 def write_table_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:
-    """Write ``df`` as headed CSV folder ``path``, replacing it; ``headers`` renames columns."""
+    """Write ``df`` as headed CSV folder ``path``, replacing it; ``headers`` renames columns.
+
+    Spark's own CSV writer quotes either every field, nulls included, or none for its
+    outer spaces, so the lines are put together here and written as text.
+    """
     out = to_csv_columns(df)
-    if headers:
-        out = out.select([F.col(c).alias(headers.get(c, c)) for c in out.columns])
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow([(headers or {}).get(c, c) for c in out.columns])
+    first = header.getvalue()
+
+    def headed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([pa.array([first])], ["line"])
+        for batch in batches:
+            yield pa.record_batch([batch.column(0)], ["line"])
+
+    lines = out.select(F.concat_ws(",", *[_field(out[c]) for c in out.columns]).alias("line"))
+    lines.mapInArrow(headed, "line string").write.mode("overwrite").text(path)
+
+
+def _field(value: Column) -> Column:
+    """A value as it stands in the file: quoted if empty, padded or holding a comma, quote mark or line end; nothing for null."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'^$|^\s|\s$|[",\r\n]'), quoted).otherwise(text), F.lit(""))

@@ -20,7 +20,10 @@ OUTPUT_SCHEMA = "page_id string, row_index int, cells map<string,string>"
 
 
 class _FirstTable(HTMLParser):
-    """Collects the rows of the first <table> of a page (header row first)."""
+    """Collects the rows of the first <table> of a page (header row first).
+
+    A cell or row without a closing tag ends where the next one starts.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -30,14 +33,27 @@ class _FirstTable(HTMLParser):
         self.row: list[str] | None = None
         self.cell: list[str] | None = None
 
+    def end_cell(self):
+        if self.cell is not None and self.row is not None:
+            self.row.append("".join(self.cell).strip())
+        self.cell = None
+
+    def end_row(self):
+        self.end_cell()
+        if self.row is not None:
+            self.rows.append(self.row)
+        self.row = None
+
     def handle_starttag(self, tag, attrs):
         if self.done:
             return
         if tag == "table":
             self.depth += 1
         elif self.depth == 1 and tag == "tr":
+            self.end_row()
             self.row = []
         elif self.depth == 1 and tag in ("td", "th") and self.row is not None:
+            self.end_cell()
             self.cell = []
 
     def handle_endtag(self, tag):
@@ -46,13 +62,12 @@ class _FirstTable(HTMLParser):
         if tag == "table":
             self.depth -= 1
             if self.depth == 0:
+                self.end_row()
                 self.done = True
-        elif self.depth == 1 and tag in ("td", "th") and self.cell is not None and self.row is not None:
-            self.row.append("".join(self.cell).strip())
-            self.cell = None
-        elif self.depth == 1 and tag == "tr" and self.row is not None:
-            self.rows.append(self.row)
-            self.row = None
+        elif self.depth == 1 and tag in ("td", "th"):
+            self.end_cell()
+        elif self.depth == 1 and tag == "tr":
+            self.end_row()
 
     def handle_data(self, data):
         if not self.done and self.cell is not None:
@@ -65,6 +80,7 @@ def first_table_rows(html: str | None) -> list[dict[str, str]]:
     parser = _FirstTable()
     parser.feed(html)
     parser.close()
+    parser.end_row()
     if not parser.rows:
         return []
     header, body = parser.rows[0], parser.rows[1:]

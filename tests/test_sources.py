@@ -8,7 +8,7 @@ from procura.plans import exports
 from procura.schemas import SCHEMAS, schema_of
 from procura.sources.delimited import read_table_csv, write_table_csv
 from procura.sources.documents import read_text_documents
-from procura.sources.html_tables import extract_html_tables
+from procura.sources.html_tables import extract_html_tables, first_table_rows
 from procura.sources.records import read_json_records
 from procura.sources.registry import flatten_company_registry
 
@@ -32,6 +32,14 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_quotes_what_needs_it_and_leaves_nulls_bare(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "values")
+    df = spark.createDataFrame([(1, " padded ", None), (2, "", "a,b"), (3, 'say "x"', "plain")], "n int, a string, b string")
+    write_table_csv(df.coalesce(1), path, {"a": "First, second"})
+    lines = spark.read.text(path).collect()
+    assert [r.value for r in lines] == ['n,"First, second",b', '1," padded ",', '2,"","a,b"', '3,"say ""x""",plain']
+
+
 def test_csv_export_reads_lists_back(spark, scratch_dir):
     projects = spark.createDataFrame(
         [("P1", "n", "l", "c", "e", None, dt.date(2025, 1, 2), ["a", "a", "b, c"], "English", None, "Net 30", [],
@@ -75,6 +83,12 @@ def test_registry_flatten_tolerates_missing_fields(spark):
     assert got == [(1, 1, "Blue PIPE Co", "us_tx", None, None, None), (1, 3, "pipeworks", None, "007", "u", "addr")]
 
 
+def test_html_cells_and_rows_may_lack_closing_tags():
+    page = "<table><tr><th>nps<th>od<tr><td>1/2<td>21.5<tr><td>3/4</td><td>26.9</table>"
+    want = [{"nps": "1/2", "od": "21.5"}, {"nps": "3/4", "od": "26.9"}]
+    assert first_table_rows(page) == first_table_rows(page.removesuffix("</table>")) == want
+
+
 def test_html_first_table_only(spark):
     page = ("<html><table><tr><th>nps</th><th>od &amp; mm</th></tr><tr><td> 1/2 </td><td>21.5</td></tr>"
             "<tr><td>3/4</td><td></td></tr></table><table><tr><th>x</th></tr><tr><td>no</td></tr></table></html>")
