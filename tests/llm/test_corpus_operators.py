@@ -141,6 +141,20 @@ def test_repeated_passages_are_found(spark):
     assert all(abs(r.first_word - 70) <= 1 and 58 <= r.n_words <= 62 for r in got)
 
 
+def test_earlier_quotations_hide_no_repeated_passage(spark):
+    texts, whole = [], {}
+    for k in range(12):
+        words = prose(400 + k, 50).split()
+        for j in range(10):
+            texts.append(f"{prose(1000 + 20 * k + j, 60)} {' '.join(words[j:j + 36])} {prose(2000 + 20 * k + j, 60)}")
+        for j in range(2):
+            whole[len(texts)] = 60 + j
+            texts.append(f"{prose(3000 + 2 * k + j, 60 + j)} {' '.join(words)} {prose(4000 + 2 * k + j, 60)}")
+    got = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    assert {r.doc_id for r in got} == set(whole)
+    assert all(abs(r.first_word - whole[r.doc_id]) <= 1 and 49 <= r.n_words <= 52 for r in got)
+
+
 def test_compact_windows_match_brute_force():
     rng = np.random.default_rng(1)
     for n, width in ((5, 3), (200, 10), (37, 37), (60, 61)):
