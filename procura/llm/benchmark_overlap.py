@@ -1,19 +1,23 @@
 """Test passages in training documents, found with spaced seeds.
 
 A seed is a window of words of which a fixed mask ignores some positions, so two
-windows hash alike even if the words there were replaced.  The masks of ``MASKS``
-each ignore another third of the window.  Hashes of documents and test items are
-joined; around each hit, the two texts are laid side by side and the stretch is
-widened as long as at least ``min_share`` of its words agree.  A stretch of
-``min_words`` words, or a whole shorter item, is an overlap.
+windows hash alike even if the words there were replaced.  A window is six pairs of
+words, and each mask of ``MASKS`` compares another three of them, so windows hit
+wherever up to three words are replaced.  A passage of which four fifths agree always
+has such a window.  Hashes of documents and test items are joined; around each hit,
+the two texts are laid side by side and the stretch is widened as long as at least
+``min_share`` of its words agree.  A stretch of ``min_words`` words, or a whole
+shorter item, is an overlap.
 
 Document windows pass a fixed-size filter of the test hashes before the shuffle,
-so only hits travel.  Texts shorter than a window cannot be found.
+so only hits travel.  Items shorter than a window are hashed whole and must occur word
+for word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -26,25 +30,36 @@ from procura.llm.texts import mixed, slices, word_hashes
 from procura.session import saved
 
 SPAN = 12
-# Positions compared by each mask.
-MASKS = ((4, 5, 6, 7, 8, 9, 10, 11), (0, 1, 2, 3, 8, 9, 10, 11), (0, 1, 2, 3, 4, 5, 6, 7))
+# Pairs of words compared by each mask.
+MASKS = tuple(combinations(range(SPAN // 2), 3))
 # Words kept on either side of a window to widen a hit.
 AROUND = 24
 
 
-def seed_hashes(words: np.ndarray, mask: int) -> np.ndarray:
-    """The hash of every window of ``SPAN`` word hashes under one mask."""
+def seed_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
+    """For each mask, the hash of every window of ``SPAN`` word hashes."""
     n = max(0, len(words) - SPAN + 1)
-    out = np.full(n, mask + 1, np.uint64)
-    for place in MASKS[mask]:
-        out *= np.uint64(0xD6E8FEB86659FD93)
-        out += words[place:place + n]
+    pairs = words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:]
+    placed = [pairs[2 * k:2 * k + n] * np.uint64((k + 1) * 0x9E3779B97F4A7C15 % (1 << 64) | 1) for k in range(SPAN // 2)]
+    for a, b, c in MASKS:
+        yield placed[a] + placed[b] + placed[c]
+
+
+def whole_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` word hashes."""
+    n = max(0, len(words) - length + 1)
+    out = np.full(n, length, np.uint64)
+    for k in range(length):
+        out = out * np.uint64(0xD6E8FEB86659FD93) + words[k:k + n]
     return mixed(out)
 
 
-def _seeds(texts: DataFrame, cells=None) -> DataFrame:
+def _seeds(texts: DataFrame, cells=None, lengths: Iterable[int] = range(1, SPAN)) -> DataFrame:
     """``id, start, seed, words`` for windows of ``texts(id, text)``: all, or those that the filter lets pass.
 
+    Without a filter, a text shorter than a window has one seed, the hash of all its words.
+    With one, runs of each of the ``lengths`` are looked up among those.
+
     ``words`` holds 32 bits of each word's hash from ``AROUND`` words before the
     window to as many after it, with 0 beyond the text.
     """
@@ -52,13 +67,19 @@ def _seeds(texts: DataFrame, cells=None) -> DataFrame:
         for part in slices(batches):
             words, offsets = word_hashes(part.column("text"))
             row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-            whole = row[:max(0, len(row) - SPAN + 1)] == row[SPAN - 1:]
+            size = np.diff(offsets)[row]
             starts, seeds = [], []
-            for mask in range(len(MASKS)):
-                seed = seed_hashes(words, mask)
-                at = np.flatnonzero(whole & may_hold(cells.value, seed)) if cells else np.flatnonzero(whole)
+
+            def keep(seed, length, wanted):
+                inside = (row[:len(seed)] == row[length - 1:]) & wanted[:len(seed)]
+                at = np.flatnonzero(inside & may_hold(cells.value, seed) if cells else inside)
                 starts.append(at)
                 seeds.append(seed[at])
+
+            for seed in seed_hashes(words):
+                keep(seed, SPAN, size >= SPAN)
+            for length in lengths:
+                keep(whole_hashes(words, length), length, size >= length if cells else size == length)
             at, seed = np.concatenate(starts), np.concatenate(seeds)
             short = (words & np.uint64(0x7FFFFFFF)).astype(np.int32) | 1
             for k in range(0, len(at), 1 << 14):
@@ -105,7 +126,9 @@ def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
                   .select(F.col("id").alias("item"), F.col("start").alias("item_start"), "seed",
                           F.col("words").alias("item_words")), "test-seeds")
     cells = docs.sparkSession.sparkContext.broadcast(key_filter(tests.select("seed")))
-    hits = _seeds(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), cells).join(tests, "seed")
+    size = F.size(F.filter("item_words", lambda w: w != 0))
+    lengths = [r.n for r in tests.select(size.alias("n")).where(F.col("n") < SPAN).distinct().collect()]
+    hits = _seeds(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), cells, lengths).join(tests, "seed")
 
     def verify(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for hit in frames:
@@ -113,9 +136,11 @@ def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
                 continue
             a, b = np.stack(hit["words"].to_list()), np.stack(hit["item_words"].to_list())
             first, end = widened(a, b, min_share)
+            size = (b != 0).sum(axis=1)
+            first, end = np.where(size < SPAN, AROUND, first), np.where(size < SPAN, AROUND + size, end)
             place = np.arange(a.shape[1])
             equal = ((a == b) & (place >= first[:, None]) & (place < end[:, None])).sum(axis=1)
-            item_ends = (b != 0).sum(axis=1) == end - first
+            item_ends = size == end - first
             found = ((end - first >= min_words) | item_ends) & (equal >= min_share * (end - first))
             yield pd.DataFrame({"id": hit["id"], "item": hit["item"], "first_word": hit["start"] - AROUND + first,
                                 "n_words": end - first, "n_equal": equal})[found]

@@ -133,6 +133,20 @@ def test_test_passages_are_found_despite_replaced_words(spark):
     assert benchmark_overlap.without_test_passages(df, empty(items)).count() == len(texts)
 
 
+def test_test_passages_are_found_wherever_words_are_replaced(spark):
+    item, short = prose(210, 60), prose(211, 7)
+    texts = []
+    for n, places in ((13, (3, 9)), (15, (4, 7, 10)), (20, (2, 7, 12, 17)), (60, range(2, 60, 5))):
+        words = item.split()[:n]
+        for k in places:
+            words[k] = "other"
+        texts.append(f"{prose(n, 30)} {' '.join(words)} {prose(n + 1, 30)}")
+    texts += [f"{prose(8, 30)} {short} {prose(9, 30)}", short, " ".join(short.split()[:6]) + " " + prose(10, 30)]
+    items = spark.createDataFrame([(0, item), (1, short)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.n_words for r in benchmark_overlap.overlaps(documents(spark, texts), items).collect()}
+    assert set(got) == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 1)} and got[4, 1] == got[5, 1] == 7
+
+
 def test_repeated_passages_are_found(spark):
     passage = prose(300, 60)
     texts = [f"{prose(k, 70)} {passage} {prose(k + 20, 40)}" for k in range(4)] + [prose(50 + k, 150) for k in range(5)] + ODD
