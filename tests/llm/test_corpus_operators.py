@@ -216,6 +216,27 @@ def test_licences_are_recognised(spark):
     assert got == [{"MIT"}, {"MIT"}] + [set()] * (1 + len(ODD))
 
 
+def test_common_licences_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+           "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    conditions = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                  "the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice, "
+                  "this list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the "
+                  "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+                  "other materials provided with the distribution.")
+    names = ("\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission.")
+    want = [("GPL-2.0-or-later", gnu.format("program", "General Public License", "2")),
+            ("GPL-3.0-or-later", gnu.format("program", "General Public License", "3")),
+            ("LGPL-2.1-or-later", gnu.format("library", "Lesser General Public License", "2.1")),
+            ("AGPL-3.0-or-later", gnu.format("program", "Affero General Public License", "3")),
+            ("BSD-2-Clause", conditions), ("BSD-3-Clause", conditions + names),
+            ("Unlicense", "This is free and unencumbered software released into the public domain."),
+            ("CC0-1.0", "Licensed under CC0 1.0.")]
+    rows = licences.with_licences(documents(spark, [t for _, t in want])).orderBy("row.doc_id").collect()
+    assert [{x["licence"] for x in r.licences} for r in rows] == [{name} for name, _ in want]
+
+
 def test_quality_scores_hold_on_unseen_texts(spark):
     good = [(prose(k, 80), 1) for k in range(300)]
     bad = [(" ".join(w + "$$$" for w in prose(k, 80).split()), 0) for k in range(1000, 1100)]
