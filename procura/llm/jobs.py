@@ -7,12 +7,13 @@ that a report needs: lengths, digests, and which rows a model did not learn from
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import (benchmark_overlap, compression_quality, katz, licences, line_quality, line_spread, main_text,
-                         piece_encoding, repeated_passages, simhash)
+from procura.llm import (alignment, benchmark_overlap, compression_quality, katz, licences, line_quality, line_spread, main_text,
+                         mixture, phrases, piece_encoding, repeated_passages, simhash)
 from procura.tables import table_path
 
 # One document in ten is kept from the language model, one in four from the quality classifier.
@@ -20,6 +21,7 @@ LANGUAGE_PARTS, LANGUAGE_HELD_OUT = 10, 0
 QUALITY_PARTS, QUALITY_HELD_OUT = 4, 2
 GOOD_FROM = 0.7
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -99,6 +101,34 @@ def pieces_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = Non
                       F.sha2(decode("ids"), 256).alias("decoded_sha256"))
 
 
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def mixture_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mixture takes that weighs the sources 1, 2, 3, 1, ... in the order of their names."""
+    docs = read(spark, folder, "documents")
+    names = sorted((r.source for r in docs.select("source").distinct().collect()), key=lambda x: (x is None, x))
+    mixed = mixture.mix(docs, {name: k % 3 + 1 for k, name in enumerate(names)})
+    return mixture.taken_words(mixed).withColumnRenamed("id", "doc_id")
+
+
+def alignment_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document line up, and how usual their links are in all documents."""
+    ranks, model = (Path(vocabulary(name, tokenizer_dir)).read_bytes() for name in (BYTE_RANKS, PIECE_MODEL))
+    rows = alignment.aligned(read(spark, folder, "documents"), ranks, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    links = rows.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), digest, "links")
+    return alignment.with_support(links, alignment.vocabulary_size(model)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vocabulary(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model(tokenizer_dir: str | None = None) -> str:
-    """The vocabulary file in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    """The file of the SentencePiece vocabulary."""
+    return vocabulary(PIECE_MODEL, tokenizer_dir)
