@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from procura.functions.rounding import round_half_even
 from procura.functions.text import has_visible_char
-from procura.operators.containment import containment_pairs
+from procura.operators.containment import anchored_pairs, containment_pairs, in_order
 from procura.operators.ranking import best_per_key
 from procura.operators.tfidf import text_weights
 from procura.session import fresh_dir, saved
@@ -178,6 +178,27 @@ def match_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return match_history(current_items(t.item_lines), history_items(t.item_lines))
 
 
+def history_pattern_search(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Past items whose name has the words of a current item name in order, with anything between them.
+
+    One row per distinct pattern and matching history row; a pattern without a match has one row with
+    null history columns.  Case and white space do not matter, and words may be parts of longer ones.
+    """
+    words = F.filter(F.split(F.lower("item_name"), r"(?U)\s+"), lambda w: w != "")
+    patterns = items.select(words.alias("parts")).where(F.size("parts") > 0).distinct()
+    hist = history.where(F.col("item_name").isNotNull()).select(
+        F.lower("item_name").alias("name"), F.col("line_id").alias("history_line_id"),
+        F.col("item_name").alias("history_item_name"), F.col("specification").alias("history_specification"))
+    found = anchored_pairs(patterns, "parts", hist.select("name").distinct(), "name", in_order).join(hist, "name").drop("name")
+    return patterns.join(found, "parts", "left").select(
+        F.array_join("parts", " ").alias("words"), "history_line_id", "history_item_name", "history_specification")
+
+
+def history_pattern_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return history_pattern_search(current_items(t.item_lines), history_items(t.item_lines))
+
+
 def recommend_specs(items: DataFrame, history: DataFrame) -> DataFrame:
     """Most frequent past specification per item line, its share and the match count.
 
@@ -433,6 +454,16 @@ SELECT n.item_name, h.line_id AS history_line_id, h.item_name AS history_item_na
 FROM names n LEFT JOIN hist h ON contains(lower(h.item_name), lower(n.item_name))
 """
 
+HISTORY_PATTERN_SEARCH_SQL = """
+WITH w AS (SELECT DISTINCT list_filter(regexp_split_to_array(lower(item_name), '[\\s\\pZ\\x{0B}\\x{85}]+'), lambda x: x <> '') AS parts
+           FROM item_lines WHERE list_kind = 'current'),
+p AS (SELECT array_to_string(parts, ' ') AS words,
+             '(?s)' || array_to_string(list_transform(parts, lambda x: regexp_escape(x)), '.*') AS pattern FROM w WHERE len(parts) > 0),
+hist AS (SELECT * FROM item_lines WHERE list_kind = 'history' AND item_name IS NOT NULL)
+SELECT p.words, h.line_id AS history_line_id, h.item_name AS history_item_name, h.specification AS history_specification
+FROM p LEFT JOIN hist h ON regexp_matches(lower(h.item_name), p.pattern)
+"""
+
 RECOMMEND_SPECS_SQL = """
 WITH items AS (SELECT * FROM item_lines WHERE list_kind = 'current'),
 hist AS (SELECT * FROM item_lines WHERE list_kind = 'history' AND item_name IS NOT NULL),

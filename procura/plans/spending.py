@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procura.operators.ranking import number_rows
 from procura.operators.versions import current_suppliers
 from procura.plans.purchasing import DEFAULT_AS_OF, PO_SIZE
 from procura.plans.scorecard import Purchasing, material_key
@@ -150,6 +151,73 @@ def order_consolidation_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_consolidation(p.headers, p.lines)
 
 
+# ------------------------------------------------------- dependence on suppliers
+
+def ordered_value(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """``supplier_id, material, currency_code, spend``: order values of lines with an order and a supplier."""
+    orders = headers.where(F.col("supplier_id").isNotNull()).select("po_number", "supplier_id", "currency_code")
+    return (lines.select("po_number", "line_number", material_key().alias("material"), "line_total").join(orders, "po_number")
+            .groupBy("supplier_id", "material", "currency_code").agg(F.sum("line_total").alias("spend")))
+
+
+def reach_exposure(lines: DataFrame, headers: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Spend per material with suppliers that do not comply with REACH, and how many compliant ones could replace them."""
+    current = current_suppliers(suppliers).select("supplier_id", "reach_compliant", "material_codes")
+    able = (current.where("reach_compliant").select("supplier_id", F.explode("material_codes").alias("code"))
+            .select("supplier_id", material_key("code").alias("material")).distinct()
+            .groupBy("material").agg(F.count(F.lit(1)).alias("compliant_alternatives")))
+
+    def spent(where: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(where, F.col("spend"))), F.lit(0)).cast("decimal(38,2)")
+
+    breaks = F.coalesce(~F.col("reach_compliant"), F.lit(False))
+    value = ordered_value(lines, headers).join(current.drop("material_codes"), "supplier_id", "left")
+    # One row per supplier, material and currency is left here, so rows can be counted as suppliers.
+    per_material = value.groupBy("material", "currency_code").agg(
+        spent(F.lit(True)).alias("spend"), spent(breaks).alias("noncompliant_spend"),
+        spent(F.col("reach_compliant").isNull()).alias("unknown_spend"), F.count_if(breaks).alias("noncompliant_suppliers"))
+    return per_material.join(able, "material", "left").withColumn(
+        "compliant_alternatives", F.coalesce("compliant_alternatives", F.lit(0)).cast("bigint"))
+
+
+def reach_exposure_job(spark: SparkSession, folder: str) -> DataFrame:
+    p = Purchasing(spark, folder)
+    return reach_exposure(p.lines, p.headers, Tables(spark, folder).suppliers)
+
+
+# Shares of a currency's spend up to which suppliers are in class A and B, and suppliers whose sums are added up together.
+CLASS_A, CLASS_B = 80, 95
+RANKS_TOGETHER = 10_000
+
+
+def supplier_spend_classes(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Suppliers of each currency by falling spend, with running totals and the class that follows from them.
+
+    Running totals are added up per ten thousand ranks and then shifted by the sums of the ranks before,
+    so no task holds all suppliers of a currency.
+    """
+    spend = F.coalesce(F.sum("spend"), F.lit(0)).cast("decimal(38,2)").alias("spend")
+    per_supplier = ordered_value(lines, headers).where(F.col("currency_code").isNotNull()).groupBy("currency_code", "supplier_id").agg(spend)
+    ranked = number_rows(per_supplier.withColumn("falling", -F.col("spend")), ["falling", "supplier_id"], ["currency_code"], name="rank")
+    ranked = ranked.withColumn("block", F.floor(F.col("rank") / RANKS_TOGETHER))
+    blocks = ranked.groupBy("currency_code", "block").agg(F.sum("spend").alias("block_spend"))
+    by_block = Window.partitionBy("currency_code").orderBy("block")
+    blocks = blocks.select("currency_code", "block", (F.sum("block_spend").over(by_block) - F.col("block_spend")).alias("earlier"),
+                           F.sum("block_spend").over(Window.partitionBy("currency_code")).alias("total"))
+    inside = Window.partitionBy("currency_code", "block").orderBy("rank")
+    running = ranked.withColumn("inside", F.sum("spend").over(inside)).join(blocks, ["currency_code", "block"])
+    through = (F.col("earlier") + F.col("inside")).cast("decimal(38,2)")
+    before = 100 * (through - F.col("spend"))
+    spend_class = F.when(before < CLASS_A * F.col("total"), "A").when(before < CLASS_B * F.col("total"), "B").otherwise("C")
+    return running.select("currency_code", "supplier_id", "spend", F.col("rank").cast("bigint").alias("rank"),
+                          through.alias("cumulative_spend"), spend_class.alias("spend_class"))
+
+
+def supplier_spend_classes_job(spark: SparkSession, folder: str) -> DataFrame:
+    p = Purchasing(spark, folder)
+    return supplier_spend_classes(p.lines, p.headers)
+
+
 # Reference SQL (DuckDB) for these reports, over the tables as views.
 ORDERS_AND_LINES_SQL = """
 WITH l AS (SELECT DISTINCT * FROM po_lines), h AS (SELECT DISTINCT * FROM po_headers)
@@ -205,3 +273,32 @@ SELECT *, greatest(1, (lines + 14) // 15) AS orders_needed,
        greatest(0, orders - greatest(1, (lines + 14) // 15)) AS orders_saved
 FROM g
 """
+
+_LINE_VALUES = """
+SELECT h.supplier_id, upper(trim(l.material_id)) AS material, h.currency_code, l.line_total
+FROM (SELECT DISTINCT * FROM po_lines) l JOIN (SELECT DISTINCT * FROM po_headers) h USING (po_number) WHERE h.supplier_id IS NOT NULL
+"""
+
+REACH_EXPOSURE_SQL = """
+WITH v AS (""" + _LINE_VALUES + """),
+s AS (SELECT DISTINCT ON (supplier_id) supplier_id, reach_compliant AS ok, material_codes FROM suppliers ORDER BY supplier_id, updated_at DESC),
+a AS (SELECT upper(trim(m)) AS material, count(DISTINCT supplier_id) AS n FROM (SELECT supplier_id, unnest(material_codes) AS m FROM s WHERE ok)
+      GROUP BY ALL)
+SELECT v.material, currency_code, CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,2)) AS spend,
+       CAST(coalesce(sum(line_total) FILTER (NOT ok), 0) AS DECIMAL(38,2)) AS noncompliant_spend,
+       CAST(coalesce(sum(line_total) FILTER (ok IS NULL), 0) AS DECIMAL(38,2)) AS unknown_spend,
+       count(DISTINCT v.supplier_id) FILTER (NOT ok) AS noncompliant_suppliers, coalesce(any_value(a.n), 0) AS compliant_alternatives
+FROM v LEFT JOIN s USING (supplier_id) LEFT JOIN a ON a.material = v.material GROUP BY v.material, currency_code
+"""
+
+SUPPLIER_SPEND_CLASSES_SQL = """
+WITH g AS (SELECT currency_code, supplier_id, CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,2)) AS spend
+           FROM (""" + _LINE_VALUES + """) WHERE currency_code IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER w AS rank, CAST(sum(spend) OVER w AS DECIMAL(38,2)) AS cumulative_spend,
+             sum(spend) OVER (PARTITION BY currency_code) AS total FROM g
+      WINDOW w AS (PARTITION BY currency_code ORDER BY spend DESC, supplier_id ROWS UNBOUNDED PRECEDING))
+SELECT currency_code, supplier_id, spend, rank, cumulative_spend,
+       CASE WHEN 100 * (cumulative_spend - spend) < 80 * total THEN 'A' WHEN 100 * (cumulative_spend - spend) < 95 * total THEN 'B'
+            ELSE 'C' END AS spend_class
+FROM r
+"""

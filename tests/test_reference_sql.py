@@ -57,6 +57,8 @@ CASES = [
     (purchasing.bom_scope_build_job, purchasing.BOM_SCOPE_BUILD_SQL),
     (bom.drawing_folder_audit_job, bom.DRAWING_FOLDER_AUDIT_SQL),
     (rules.project_certification_gaps_job, rules.PROJECT_CERTIFICATION_GAPS_SQL),
+    (spending.reach_exposure_job, spending.REACH_EXPOSURE_SQL),
+    (spending.supplier_spend_classes_job, spending.SUPPLIER_SPEND_CLASSES_SQL),
 ]
 
 
