@@ -11,7 +11,7 @@ shorter item, is an overlap.
 
 Document windows pass a fixed-size filter of the test hashes before the shuffle,
 so only hits travel.  Items shorter than a window are hashed whole and must occur word
-for word.
+for word; those of a few words occur in any prose and count only as a line of their own.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procura.llm.key_filter import key_filter, may_hold
-from procura.llm.texts import mixed, slices, word_hashes
+from procura.llm.texts import mixed, slices, word_hashes, word_lines
 from procura.session import saved
 
 SPAN = 12
@@ -54,11 +54,20 @@ def whole_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(out)
 
 
-def _seeds(texts: DataFrame, cells=None, lengths: Iterable[int] = range(1, SPAN)) -> DataFrame:
+def _whole_lines(lines: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` words from each word on are all words of one line."""
+    n = max(0, len(lines) - length + 1)
+    first, last = np.ones(len(lines), bool), np.ones(len(lines), bool)
+    first[1:] = last[:-1] = lines[1:] != lines[:-1]
+    return first[:n] & last[length - 1:] & (lines[:n] == lines[length - 1:])
+
+
+def _seeds(texts: DataFrame, cells=None, lengths: Iterable[int] = range(1, SPAN), alone_below: int = 0) -> DataFrame:
     """``id, start, seed, words`` for windows of ``texts(id, text)``: all, or those that the filter lets pass.
 
     Without a filter, a text shorter than a window has one seed, the hash of all its words.
-    With one, runs of each of the ``lengths`` are looked up among those.
+    With one, runs of each of the ``lengths`` are looked up among those; runs of fewer than
+    ``alone_below`` words only where they are a line of their own.
 
     ``words`` holds 32 bits of each word's hash from ``AROUND`` words before the
     window to as many after it, with 0 beyond the text.
@@ -78,8 +87,12 @@ def _seeds(texts: DataFrame, cells=None, lengths: Iterable[int] = range(1, SPAN)
 
             for seed in seed_hashes(words):
                 keep(seed, SPAN, size >= SPAN)
+            lines = word_lines(part.column("text")) if cells and min(lengths, default=SPAN) < alone_below else None
             for length in lengths:
-                keep(whole_hashes(words, length), length, size >= length if cells else size == length)
+                wanted = size >= length if cells else size == length
+                if lines is not None and length < alone_below and len(words) >= length:
+                    wanted = wanted[:len(words) - length + 1] & _whole_lines(lines, length)
+                keep(whole_hashes(words, length), length, wanted)
             at, seed = np.concatenate(starts), np.concatenate(seeds)
             short = (words & np.uint64(0x7FFFFFFF)).astype(np.int32) | 1
             for k in range(0, len(at), 1 << 14):
@@ -114,12 +127,12 @@ def widened(a: np.ndarray, b: np.ndarray, min_share: float) -> tuple[np.ndarray,
 
 def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              item_col: str = "item_id", item_text_col: str = "text", min_words: int = 13,
-             min_share: float = 0.8) -> DataFrame:
+             min_share: float = 0.8, alone_below: int = 5) -> DataFrame:
     """``id_col, item_col, first_word, n_words, n_equal`` for every document and test item that overlap.
 
     The longest overlap of a pair counts, from the document's word ``first_word``
     (counted from 0).  An item shorter than ``min_words`` must agree over its
-    whole length.  Null, empty and short texts overlap with nothing, and repeated
+    whole length, and one of fewer than ``alone_below`` words must be a line of its own.  Null, empty and short texts overlap with nothing, and repeated
     rows count once.
     """
     tests = saved(_seeds(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")))
@@ -128,7 +141,8 @@ def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
     cells = docs.sparkSession.sparkContext.broadcast(key_filter(tests.select("seed")))
     size = F.size(F.filter("item_words", lambda w: w != 0))
     lengths = [r.n for r in tests.select(size.alias("n")).where(F.col("n") < SPAN).distinct().collect()]
-    hits = _seeds(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), cells, lengths).join(tests, "seed")
+    hits = _seeds(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), cells, lengths, alone_below) \
+        .join(tests, "seed")
 
     def verify(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for hit in frames:

@@ -78,23 +78,29 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 50, ridge: float = 1e
     return w[0] / scale, w[1]
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "good", per_class: int = 2000,
-          max_chars: int = 8000, dictionary_bytes: int = 65536) -> CompressionClassifier:
-    """Fit on a bounded sample of ``labelled`` rows.
-
-    At most ``per_class`` texts of each label (1 good, 0 bad) are used, taken in
-    the order of a hash of the text, and at most ``max_chars`` characters of each.
-    The bounds hold for fitting only.  Half of the sample trains the dictionaries,
-    the other half the curve, weighted so that it gives the shares of the two
-    labels in ``labelled``.  Rows without a text or label are ignored.
+def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "good",
+          per_class: int = 2000, max_chars: int = 8000, dictionary_bytes: int = 65536) -> CompressionClassifier:
+    """Fit on a bounded sample of the rows of ``df`` that have a label (1 good, 0 bad) in ``labels``.
+
+    At most ``per_class`` different texts of each label are used, taken in the order of a hash of the
+    text, and at most ``max_chars`` characters of each.  The bounds hold for fitting only.  Only hashes
+    are joined and sorted; texts are fetched once they are chosen.  Half of the sample trains the
+    dictionaries, the other half the curve, weighted so that it gives the shares of the two labels in all
+    labelled rows.  Rows without a text or label are ignored.  If no text of one label is left, nothing
+    tells texts apart, and every text scores the share of good ones among the labels, counting one more of each.
     """
-    rows = (labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("good"))
-            .where("text != '' AND good IN (0, 1)"))
-    shares = {r.good: r["count"] for r in rows.groupBy("good").count().collect()}
+    keys = df.where(F.col(text_col) != "").select(id_col, F.xxhash64(text_col).alias("key"))
+    labelled = keys.join(labels.select(id_col, F.col(label_col).cast("int").alias("good")).where("good IN (0, 1)"), id_col)
+    counts = labelled.groupBy("good", "key").agg(F.count(F.lit(1)).alias("n"))
+    shares = {r.good: r.n for r in counts.groupBy("good").agg(F.sum("n").alias("n")).collect()}
     if set(shares) != {0, 1}:
-        raise ValueError("training needs texts of both labels")
-    sample = {k: [r.text for r in rows.where(F.col("good") == k).orderBy(F.xxhash64("text"), "text").limit(per_class)
-                  .select(F.substring("text", 1, max_chars).alias("text")).collect()] for k in (0, 1)}
+        return CompressionClassifier(b"\n" * 8, b"\n" * 8, 0.0, float(np.log((shares.get(1, 0) + 1) / (shares.get(0, 0) + 1))))
+    chosen = [(k, r.key) for k in (0, 1) for r in counts.where(F.col("good") == k).orderBy("key").limit(per_class).select("key").collect()]
+    wanted = F.broadcast(df.sparkSession.createDataFrame([(key,) for key in sorted({key for _, key in chosen})], "key long"))
+    start = F.substring(text_col, 1, max_chars).alias("text")
+    texts = {r.key: r.text for r in df.select(F.xxhash64(text_col).alias("key"), start).join(wanted, "key")
+             .groupBy("key").agg(F.min("text").alias("text")).collect()}
+    sample = {k: [texts[key] for label, key in chosen if label == k] for k in (0, 1)}
     model = CompressionClassifier(*(_dictionary(sample[k][::2], dictionary_bytes) for k in (1, 0)))
     held = {k: sample[k][1::2] or sample[k] for k in (0, 1)}
     x = np.array([model.difference(t) for k in (0, 1) for t in held[k]])

@@ -87,7 +87,7 @@ def quality_score_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     out = held_out("doc_id", QUALITY_PARTS, QUALITY_HELD_OUT)
     labels = read(spark, folder, "labels").where(~out).select("doc_id", F.col("quality").alias("good"))
-    model = compression_quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = compression_quality.train(docs, labels)
     scored = docs.select("doc_id", out.alias("held_out"), compression_quality.quality_column(docs, model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 

@@ -105,3 +105,14 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n), out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, n)[starts])
     return hashes, np.searchsorted(starts, offsets).astype(np.int64)
+
+
+def word_lines(column: pa.Array) -> np.ndarray:
+    """For every word that ``word_hashes`` finds, a number that the words of its line share and no others."""
+    data, offsets = flat_bytes(column)
+    inside = ~_IS_SPACE[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    first[offsets[:-1][np.diff(offsets) > 0]] |= inside[offsets[:-1][np.diff(offsets) > 0]]
+    starts = np.flatnonzero(first)
+    return np.cumsum(data == 10)[starts] + np.searchsorted(offsets, starts, side="right") if len(starts) else starts

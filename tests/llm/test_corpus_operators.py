@@ -147,6 +147,14 @@ def test_test_passages_are_found_wherever_words_are_replaced(spark):
     assert set(got) == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 1)} and got[4, 1] == got[5, 1] == 7
 
 
+def test_items_of_a_few_words_must_be_a_line(spark):
+    texts = [prose(1, 30) + " the end " + prose(2, 30), "one\n The  end \n" + prose(3, 9), "the", "the end", "the\nend", "the end of it"] + ODD
+    items = spark.createDataFrame([(0, "the"), (1, "the end")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in benchmark_overlap.overlaps(documents(spark, texts), items).collect()}
+    assert got == {(1, 1, 1, 2), (2, 0, 0, 1), (3, 1, 0, 2), (4, 0, 0, 1)}
+    assert benchmark_overlap.overlaps(empty(documents(spark, texts)), items).count() == 0
+
+
 def test_repeated_passages_are_found(spark):
     passage = prose(300, 60)
     texts = [f"{prose(k, 70)} {passage} {prose(k + 20, 40)}" for k in range(4)] + [prose(50 + k, 150) for k in range(5)] + ODD
@@ -240,10 +248,17 @@ def test_common_licences_are_told_apart(spark):
 def test_quality_scores_hold_on_unseen_texts(spark):
     good = [(prose(k, 80), 1) for k in range(300)]
     bad = [(" ".join(w + "$$$" for w in prose(k, 80).split()), 0) for k in range(1000, 1100)]
-    model = compression_quality.train(spark.createDataFrame(good[:200] + bad[:60], "text string, good int"))
+    df = documents(spark, [t for t, _ in good[:200] + bad[:60]] + [good[0][0]] * 50 + ODD)
+    labels = spark.createDataFrame([(k, g) for k, (_, g) in enumerate(good[:200] + bad[:60])] + [(9999, 1), (261, None)], "doc_id long, good int")
+    model = compression_quality.train(df, labels)
     assert np.mean(model.score([t for t, _ in good[200:]]) >= 0.7) > 0.95
     assert np.mean(model.score([t for t, _ in bad[60:]]) < 0.7) > 0.95
     assert all(0 <= s <= 1 for s in model.score(ODD))
+    scores = df.select("text", compression_quality.quality_column(df, model)("text").alias("s")).collect()
+    assert np.allclose([r.s for r in scores], model.score([r.text for r in scores]))
+    one_sided = compression_quality.train(df, labels.where("good = 1 AND doc_id < 8"))
+    assert np.allclose(one_sided.score(["a b", None]), 0.9)
+    assert np.allclose(compression_quality.train(empty(df), labels).score(["a b"]), 0.5)
 
 
 def test_pieces_equal_the_library(spark):
