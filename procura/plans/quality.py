@@ -89,10 +89,14 @@ def orphan_reference_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return orphan_reference_report(Tables(spark, folder))
 
 
+# Listings beside the procurement data, checked only when asked for.
+LOOKUPS = ("unit_weights", "drawing_files")
+
+
 def table_validation_report(spark: SparkSession, folder: str,
                             required: dict[str, list[str]] | None = None) -> DataFrame:
     """Per table: the required columns it lacks, ok, and its row count when ok."""
-    required = required or {name: columns_of(name) for name in SCHEMAS}
+    required = required or {name: columns_of(name) for name in SCHEMAS if name not in LOOKUPS}
     rows = []
     for name, cols in required.items():
         try:

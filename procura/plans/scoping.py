@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.functions.rounding import round_half_even
@@ -86,23 +86,30 @@ def best_vendor_per_text(items: DataFrame, vendors: DataFrame,
                          stop_words: Iterable[str] = ()) -> DataFrame:
     """``item_text, vendor_seq, score``: the best vendor for each distinct item text.
 
-    Scores are summed over shared terms only, so pairs sharing no term are
-    never formed.  Vendors with the same text score alike and the lowest
-    vendor_seq among them stands for all.  Items sharing no term are absent.
+    A shared term adds at most the item's weight times the highest weight any vendor has for it.  The
+    largest of these products is a score that some vendor reaches.  Starting with the terms that most
+    vendors have, those that cannot reach it even together bring no vendor into question; they only
+    complete the scores of vendors that share a rarer term.  Vendors with the same text score alike and
+    the lowest vendor_seq among them stands for all.  Items sharing no term are absent.
     """
     texts, n_docs = _corpus(items, vendors)
-    # Both sides of the term join below read the weights, so they are worked out once.
+    # Several steps below read the weights, so they are worked out once.
     weights = saved(text_weights(texts, n_docs, stop_words), "term-weights")
-    item_texts = items.select(_item_text().alias("item_text")).distinct()
-    vendor_texts = vendors.groupBy(_vendor_text().alias("vendor_text")).agg(
-        F.min("vendor_seq").alias("vendor_seq"))
-    iw = weights.join(item_texts, weights["text"] == item_texts["item_text"]).select(
-        "item_text", "term", F.col("weight").alias("wi"))
-    vw = weights.join(vendor_texts, weights["text"] == vendor_texts["vendor_text"]).select(
-        "vendor_text", "vendor_seq", "term", F.col("weight").alias("wv"))
-    scores = (iw.join(vw, "term")
-              .groupBy("item_text", "vendor_seq")
-              .agg(F.sum(F.col("wi") * F.col("wv")).alias("score")))
+    item_texts = items.select(_item_text().alias("text")).distinct()
+    vendor_texts = vendors.groupBy(_vendor_text().alias("text")).agg(F.min("vendor_seq").alias("vendor_seq"))
+    vw = weights.join(vendor_texts, "text").select("vendor_seq", "term", F.col("weight").alias("wv"))
+    ceilings = vw.groupBy("term").agg(F.max("wv").alias("top"), F.count(F.lit(1)).alias("vendors"))
+    iw = (weights.join(item_texts, "text").join(ceilings, "term")
+          .select(F.col("text").alias("item_text"), "term", F.col("weight").alias("wi"), "vendors", (F.col("weight") * F.col("top")).alias("most")))
+    own = Window.partitionBy("item_text")
+    common_first = own.orderBy(F.col("vendors").desc(), "term").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    telling = (iw.withColumn("reached", F.sum("most").over(common_first)).withColumn("best", F.max("most").over(own))
+               .where(F.col("reached") >= F.col("best") - 1e-8))
+    pairs = telling.select("item_text", "term").join(vw.select("vendor_seq", "term"), "term").select("item_text", "vendor_seq").distinct()
+    of_item = iw.groupBy("item_text").agg(F.array_sort(F.collect_list(F.struct("term", "wi"))).alias("terms"))
+    of_vendor = vw.groupBy("vendor_seq").agg(F.map_from_entries(F.collect_list(F.struct("term", "wv"))).alias("weights"))
+    score = F.aggregate("terms", F.lit(0.0), lambda s, t: s + t["wi"] * F.coalesce(F.try_element_at("weights", t["term"]), F.lit(0.0)))
+    scores = pairs.join(of_item, "item_text").join(of_vendor, "vendor_seq").select("item_text", "vendor_seq", score.alias("score"))
     return best_per_key(scores, ["item_text"],
                         [F.round(F.col("score"), 9).desc(), F.col("vendor_seq").asc()])
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from procura.functions.rounding import percent
 from procura.functions.text import collapse_ws
 from procura.operators.versions import current_shipments, distinct_rows
-from procura.session import fresh_dir
+from procura.session import shared_dir
+from procura.sources.snapshots import latest_snapshot, write_snapshot
 from procura.tables import Tables, load
 
 
@@ -113,19 +114,19 @@ def scorecard_from(p: Purchasing) -> DataFrame:
                                                                          p.headers)))
 
 
-def supplier_scorecard_run(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
+def supplier_scorecard_run(spark: SparkSession, folder: str, base: str) -> DataFrame:
     """Read the four tables with their declared types, build the scorecard and write it.
 
-    The table at ``out_path`` is replaced; the written rows are returned.
+    It becomes the latest snapshot of the table at ``base``, in place of the one before; its rows are returned.
     """
     for name in ("shipments", "po_lines", "po_headers", "inspections"):
         load(spark, folder, name)
-    scorecard_from(Purchasing(spark, folder)).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    number = (latest_snapshot(spark, base) or 0) + 1
+    return spark.read.parquet(write_snapshot(scorecard_from(Purchasing(spark, folder)), base, number))
 
 
 def supplier_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
-    return supplier_scorecard_run(spark, folder, fresh_dir(spark, "scorecard"))
+    return supplier_scorecard_run(spark, folder, f"{shared_dir(spark)}/supplier-scorecard")
 
 
 def _latest_promise(lines: DataFrame) -> DataFrame:

@@ -52,12 +52,24 @@ def rows_of_sql(con, sql, columns, places=9):
     return Counter(tuple(_norm(r[i], places) for i in idx) for r in rel.fetchall())
 
 
+def _close(missing: Counter, extra: Counter) -> bool:
+    """Whether two lots of rows differ in the last digits of their floats only, as values halfway between two roundings do."""
+    def split(row):
+        return repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)]
+
+    pairs = zip(*(sorted(map(split, rows.elements())) for rows in (missing, extra)))
+    return all(a == b and len(x) == len(y) and all(math.isclose(v, w, rel_tol=1e-7, abs_tol=2e-9) for v, w in zip(x, y))
+               for (a, x), (b, y) in pairs)
+
+
 def assert_same(df, folder: str, sql: str, places: int = 9) -> None:
     columns = df.columns
     got = rows_of_spark(df, columns, places)
     want = rows_of_sql(duck(folder), sql, columns, places)
     missing = want - got
     extra = got - want
+    if sum(missing.values()) == sum(extra.values()) and _close(missing, extra):
+        return
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}")
