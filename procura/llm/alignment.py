@@ -42,7 +42,7 @@ def inner_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[i
     inner_a, over_a, inner_b, over_b = [], [], [], []
     i, shift, n = 0, 0, len(a)
     while i < n:
-        step = 4
+        step = 8
         while i < n and a[i:i + step] == b[i + shift:i + shift + step]:
             i, step = i + step, 2 * step
         while step > 1 and i < n:
@@ -111,8 +111,8 @@ class Aligner:
         """``(n_a, n_b, n_groups, groups, links)`` for each text; nothing where a tokenizer loses bytes of it."""
         for text, *ids in zip(texts, *(side.encode(texts) for side in self.sides)):
             a, b = (np.array(x, np.int64) for x in ids)
-            data = b" " + text.encode()
-            if not text or any(b"".join(tokens[x]) != data for tokens, x in zip(self.tokens, (a, b))):
+            # Byte-level tokens always give the text back; pieces may not.
+            if not text or b"".join(self.tokens[1][b].tolist()) != b" " + text.encode():
                 yield 0, 0, 0, "", np.zeros(0, np.int32)
                 continue
             ends = [np.cumsum(length[x]).tolist() for length, x in zip(self.lengths, (a, b))]

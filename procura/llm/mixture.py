@@ -28,7 +28,7 @@ from procura.session import saved
 # Words in a block, output shards, and rows whose places in a source are worked out together.
 BLOCK = 64
 SHARDS = 1024
-PACKED_ROWS = 100_000
+PACKED_ROWS = 10_000
 
 
 @dataclass
