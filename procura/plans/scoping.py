@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.functions.rounding import round_half_even
@@ -322,36 +322,39 @@ def assess_risk_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------- summary, checks
 
-def workflow_summary(item_lines: DataFrame, vendors: DataFrame, run_ts: dt.datetime,
-                     mappings: DataFrame | None = None, specs: DataFrame | None = None,
-                     scope: DataFrame | None = None) -> DataFrame:
-    """Row counts of the inputs and of each stage, one row per stage."""
+def _written(df: DataFrame, path: str, counted: F.Column | None = None) -> tuple[DataFrame, int]:
+    """``df`` written as Parquet and read back, and how many of its rows are ``counted``, noted while they were written."""
+    seen = Observation()
+    rows = F.count(F.lit(1)) if counted is None else F.count_if(counted)
+    df.observe(seen, rows.alias("row_count")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), seen.get["row_count"]
+
+
+def write_scope(item_lines: DataFrame, vendors: DataFrame, out_dir: str) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """Match, recommend and assemble, writing each stage below ``out_dir``; returns the scope and all row counts.
+
+    Stages are counted while they are written, so none is read only to be counted.
+    """
     items = current_items(item_lines)
-    if mappings is None:
-        mappings = saved(match_vendors(items, vendors, WORKFLOW_THRESHOLD), "vendor-mapping")
-    if specs is None:
-        specs = saved(recommend_specs(items, history_items(item_lines)), "spec-recommendations")
-    if scope is None:
-        scope = assemble_scope(mappings, specs)
-    stages = [
-        ("items", items),
-        ("history", history_items(item_lines)),
-        ("vendors", vendors),
-        ("mappings", mappings.where(F.col("recommended_vendor") != NO_MATCH_VENDOR)),
-        ("specs", specs),
-        ("scope", scope),
-    ]
-    out = None
-    for name, df in stages:
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+    listed = item_lines.agg(F.count_if(F.col("list_kind") == "current"), F.count_if(F.col("list_kind") == "history")).first()
+    matched = F.col("recommended_vendor") != NO_MATCH_VENDOR
+    mappings, n_mappings = _written(match_vendors(items, vendors, WORKFLOW_THRESHOLD), f"{out_dir}/vendor_mapping", matched)
+    specs, n_specs = _written(recommend_specs(items, history_items(item_lines)), f"{out_dir}/spec_recommendations")
+    scope, n_scope = _written(assemble_scope(mappings, specs), f"{out_dir}/scope")
+    return scope, [("items", listed[0]), ("history", listed[1]), ("vendors", vendors.count()), ("mappings", n_mappings),
+                   ("specs", n_specs), ("scope", n_scope)]
+
+
+def workflow_summary(spark: SparkSession, counts: list[tuple[str, int]], run_ts: dt.datetime) -> DataFrame:
+    """Row counts of the inputs and of each stage, one row per stage, stamped with the run's time."""
+    return spark.createDataFrame(counts, "stage string, row_count bigint").withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
 
 
 def workflow_summary_job(spark: SparkSession, folder: str,
                          run_ts: dt.datetime = dt.datetime(2025, 5, 10, 12, 0, 0)) -> DataFrame:
     t = Tables(spark, folder)
-    return workflow_summary(t.item_lines, t.vendor_profiles, run_ts)
+    _, counts = write_scope(t.item_lines, t.vendor_profiles, fresh_dir(spark, "scope"))
+    return workflow_summary(spark, counts, run_ts)
 
 
 def missing_columns(df: DataFrame, required: Iterable[str]) -> list[str]:
@@ -378,18 +381,8 @@ def scope_generation(spark: SparkSession, item_lines: DataFrame, vendors: DataFr
     ``run_summary`` under ``out_dir`` as Parquet, replacing earlier runs.
     """
     validate_inputs(item_lines, vendors)
-    items = current_items(item_lines)
-    mappings = match_vendors(items, vendors, WORKFLOW_THRESHOLD)
-    mappings.write.mode("overwrite").parquet(f"{out_dir}/vendor_mapping")
-    mappings = spark.read.parquet(f"{out_dir}/vendor_mapping")
-    specs = recommend_specs(items, history_items(item_lines))
-    specs.write.mode("overwrite").parquet(f"{out_dir}/spec_recommendations")
-    specs = spark.read.parquet(f"{out_dir}/spec_recommendations")
-    scope = assemble_scope(mappings, specs)
-    scope.write.mode("overwrite").parquet(f"{out_dir}/scope")
-    scope = spark.read.parquet(f"{out_dir}/scope")
-    summary = workflow_summary(item_lines, vendors, run_ts, mappings, specs, scope)
-    summary.write.mode("overwrite").parquet(f"{out_dir}/run_summary")
+    scope, counts = write_scope(item_lines, vendors, out_dir)
+    workflow_summary(spark, counts, run_ts).write.mode("overwrite").parquet(f"{out_dir}/run_summary")
     return scope
 
 
