@@ -44,6 +44,8 @@ OTHER_MARKS = ("nav", "header", "footer", "aside", "form", "menu", "sidebar", "a
 PATH_SIZE, WORD_SIZE = 192, 32
 SIZE = PATH_SIZE + WORD_SIZE + 3
 _NAME = re.compile(r"[a-z]+(?:-text)?")
+# Blocks, with padding, that are read at once.
+PADDED_BLOCKS = 1 << 15
 
 
 class _Blocks(HTMLParser):
@@ -269,7 +271,8 @@ def train(pages: DataFrame, html_col: str = "html", sample: int = 300, max_chars
 
     Pages over ``max_chars`` characters and pages without both article text and
     other marked blocks teach nothing and are left out here; they are extracted
-    like all others.
+    like all others.  If no page of the sample marks its parts, nothing tells blocks apart,
+    and the labeller takes every block for a part of the article.
     """
     usable = (pages.select(F.col(html_col).alias("html")).where(F.length("html").between(1, max_chars))
               .withColumn("key", F.xxhash64("html")))
@@ -282,7 +285,9 @@ def train(pages: DataFrame, html_col: str = "html", sample: int = 300, max_chars
         if {y for _, y in page} == {0, 1}:
             known.append(tuple(map(list, zip(*page))))
     if not known:
-        raise ValueError("no page of the sample marks both its article and what surrounds it")
+        plain = BlockLabeller(seed=seed)
+        plain.weights = {k: np.zeros_like(w) for k, w in plain.weights.items()}
+        return plain
     random = np.random.default_rng(seed)
     spare = [b for page, _ in known for b in page]
     lessons = known + [_varied(*page, spare, random) for page in known for _ in range(versions)]
@@ -309,8 +314,13 @@ def with_main_text(pages: DataFrame, model: BlockLabeller, html_col: str = "html
         found = [blocks_of(html) for html in htmls]
         order = np.argsort([len(b) for b in found], kind="stable")
         texts = [""] * len(found)
-        for start in range(0, len(order), batch):
-            some = order[start:start + batch]
+        stop = 0
+        while stop < len(order):
+            start, stop = stop, stop + 1
+            # Pages read together are padded to the longest, so a very long one is read with few others.
+            while stop < min(len(order), start + batch) and (stop + 1 - start) * len(found[order[stop]]) <= PADDED_BLOCKS:
+                stop += 1
+            some = order[start:stop]
             for k, p in zip(some, shared.value.probabilities([vectors(found[k]) for k in some])):
                 texts[k] = "\n\n".join(b[1] for b, q in zip(found[k], p) if q >= 0.5)
         return texts

@@ -296,3 +296,15 @@ def test_pipeline_keeps_clean_documents(spark, scale):
     kept = {r.doc_id for r in out}
     assert len(kept) > 0.6 * docs.count() and not kept & tainted and all(r.lossless for r in out)
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_nothing_to_learn_from_gives_defined_results(spark):
+    df = documents(spark, ["a b", None, "", "c"])
+    rows = katz.score_texts(df, F.lit(False)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(k, n, 0, 0, 0.0, 0.0) for k, n in enumerate((3, 1, 1, 2))]
+    long = "".join(f"<p>{k} x</p>" for k in range(20_000))
+    pages = spark.createDataFrame([(0, "<p>one</p><p>two  words</p>"), (1, None), (2, long)], "page_id long, html string")
+    model = main_text.train(pages)
+    texts = {r.page_id: r.text for r in main_text.with_main_text(pages, model).select("row.page_id", "text").collect()}
+    assert texts[0] == "one\n\ntwo words" and texts[1] == "" and texts[2].count("\n\n") == 19_999
+    assert main_text.with_main_text(empty(pages), main_text.train(empty(pages))).count() == 0
