@@ -177,22 +177,37 @@ def test_earlier_quotations_hide_no_repeated_passage(spark):
     assert all(abs(r.first_word - whole[r.doc_id]) <= 1 and 49 <= r.n_words <= 52 for r in got)
 
 
-def test_compact_windows_match_brute_force():
-    rng = np.random.default_rng(1)
-    for n, width in ((5, 3), (200, 10), (37, 37), (60, 61)):
-        values = rng.integers(0, 1 << 62, 2 * n).astype(np.uint64) << np.uint64(1)
-        want = set()
-        for i in range(2 * n):
-            low, high = (0, n - 1) if i < n else (n, 2 * n - 1)
-            left = right = i
-            while left > low and values[left - 1] > values[i]:
-                left -= 1
-            while right < high and values[right + 1] > values[i]:
-                right += 1
-            if right - left + 1 >= width:
-                want.add((i, left, right))
-        got = repeated_passages.compact_windows(values, np.repeat([0, 1], n), width)
-        assert set(zip(*(x.tolist() for x in got))) == want
+def test_earlier_quotations_hide_no_nearly_repeated_passage(spark):
+    texts, whole = [], set()
+    for k in range(30):
+        words = prose(5000 + k, 60).split()
+        for j in range(10):
+            start = random.Random(100 * k + j).randrange(16)
+            texts.append(f"{prose(6000 + 20 * k + j, 30)} {' '.join(words[start:start + 45])} {prose(7000 + 20 * k + j, 30)}")
+        for j, middle in enumerate((words[30], "changed")):
+            whole.add(len(texts))
+            texts.append(f"{prose(8000 + 2 * k + j, 40)} {' '.join(words[:30] + [middle] + words[31:])} {prose(9000 + 2 * k + j, 40)}")
+    got = {r.doc_id for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()}
+    assert got <= whole and len(got) >= 0.9 * len(whole)
+
+
+def test_repeated_passages_match_brute_force(spark):
+    r = random.Random(8)
+    texts = [prose(k, 130).split() for k in range(80)]
+    for k in range(1, 80):
+        size, other = r.randint(42, 58), texts[r.randrange(k)]
+        start, at = r.randrange(len(other) - size), r.randrange(130 - size)
+        texts[k][at:at + size] = other[start:start + size]
+    seen = collections.defaultdict(set)
+    for k, words in enumerate(texts):
+        for i in range(len(words) - 49):
+            seen[tuple(words[i:i + 50])].add(k)
+    want = {k for docs in seen.values() if len(docs) > 1 for k in docs}
+    df = documents(spark, [" ".join(words) for words in texts] + ODD)
+    named = df.withColumn("doc_id", F.format_string("d%03d", "doc_id"))
+    assert {r.doc_id for r in repeated_passages.repeated_passages(df.unionByName(df)).collect()} == want
+    assert {r.doc_id for r in repeated_passages.repeated_passages(named).collect()} == {f"d{k:03}" for k in want}
+    assert repeated_passages.repeated_passages(empty(df)).count() == 0
 
 
 def test_language_model_sums_to_one_and_knows_its_corpus(spark):
