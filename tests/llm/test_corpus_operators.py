@@ -260,6 +260,21 @@ def test_common_licences_are_told_apart(spark):
     assert [{x["licence"] for x in r.licences} for r in rows] == [{name} for name, _ in want]
 
 
+def test_licences_are_named_right_inside_longer_lines(spark):
+    work = "This work is licensed under "
+    want = [("CC-BY-ND-4.0", work + "a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+            ("AGPL-3.0", work + "the GNU Affero General Public License, version 3."),
+            ("CC-BY-4.0", "Copyright 2023 Jane Doe. Licensed under CC BY 4.0."),
+            ("CC-BY-NC-SA-3.0", "Licensed under CC BY-NC-SA 3.0."),
+            ("MIT", "Released under the MIT License."),
+            ("Apache-2.0", "Licensed under the Apache License, Version 2.0.")]
+    texts = [t for _, t in want] + [f"{prose(k, 30)} {t} {prose(k + 50, 30)}" for k, (_, t) in enumerate(want)]
+    df = documents(spark, texts + ["The licence of the driver was valid, and anyone had permission to enter."])
+    got = [{x["licence"] for x in r.licences} for r in licences.with_licences(df).orderBy("row.doc_id").collect()]
+    assert got == [{name} for name, _ in want] * 2 + [set()]
+    assert licences.with_licences(empty(df)).count() == 0
+
+
 def test_quality_scores_hold_on_unseen_texts(spark):
     good = [(prose(k, 80), 1) for k in range(300)]
     bad = [(" ".join(w + "$$$" for w in prose(k, 80).split()), 0) for k in range(1000, 1100)]
