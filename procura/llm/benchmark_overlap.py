@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.llm.key_filter import key_filter, may_hold
@@ -125,15 +125,13 @@ def widened(a: np.ndarray, b: np.ndarray, min_share: float) -> tuple[np.ndarray,
     return AROUND - ends[0], AROUND + SPAN + ends[1]
 
 
-def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             item_col: str = "item_id", item_text_col: str = "text", min_words: int = 13,
-             min_share: float = 0.8, alone_below: int = 5) -> DataFrame:
-    """``id_col, item_col, first_word, n_words, n_equal`` for every document and test item that overlap.
+def _stretches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text", min_words: int = 13,
+               min_share: float = 0.8, alone_below: int = 5) -> DataFrame:
+    """``id, item, shift, first_word, n_words, missed``: what is found around each hit.
 
-    The longest overlap of a pair counts, from the document's word ``first_word``
-    (counted from 0).  An item shorter than ``min_words`` must agree over its
-    whole length, and one of fewer than ``alone_below`` words must be a line of its own.  Null, empty and short texts overlap with nothing, and repeated
-    rows count once.
+    ``shift`` is how much later a word comes in the document than in the item, and
+    ``missed`` lists the document's words that differ.
     """
     tests = saved(_seeds(items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")))
                   .select(F.col("id").alias("item"), F.col("start").alias("item_start"), "seed",
@@ -156,13 +154,40 @@ def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
             equal = ((a == b) & (place >= first[:, None]) & (place < end[:, None])).sum(axis=1)
             item_ends = size == end - first
             found = ((end - first >= min_words) | item_ends) & (equal >= min_share * (end - first))
-            yield pd.DataFrame({"id": hit["id"], "item": hit["item"], "first_word": hit["start"] - AROUND + first,
-                                "n_words": end - first, "n_equal": equal})[found]
+            start = hit["start"].to_numpy() - AROUND
+            missed = (a != b) & (place >= first[:, None]) & (place < end[:, None]) & found[:, None]
+            at, words = np.nonzero(missed)
+            lists = np.split(start[at] + words, np.cumsum(missed.sum(axis=1))[:-1])
+            yield pd.DataFrame({"id": hit["id"], "item": hit["item"], "shift": hit["start"] - hit["item_start"],
+                                "first_word": start + first, "n_words": end - first, "missed": lists})[found]
 
     kinds = f"id {docs.schema[id_col].dataType.simpleString()}, item {items.schema[item_col].dataType.simpleString()}"
-    found = (hits.select("id", "start", "words", "item", "item_words")
-             .mapInPandas(verify, f"{kinds}, first_word bigint, n_words bigint, n_equal bigint"))
-    best = F.max(F.struct("n_equal", "n_words", (-F.col("first_word")).alias("back"))).alias("best")
+    return (hits.select("id", "start", "words", "item", "item_start", "item_words")
+            .mapInPandas(verify, f"{kinds}, shift bigint, first_word bigint, n_words bigint, missed array<bigint>"))
+
+
+def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", **options) -> DataFrame:
+    """``id_col, item_col, first_word, n_words, n_equal`` for every document and test item that overlap.
+
+    The longest overlap of a pair counts, from the document's word ``first_word``
+    (counted from 0); stretches that meet are one.  An item shorter than ``min_words``
+    must agree over its whole length, and one of fewer than ``alone_below`` words must
+    be a line of its own.  Null, empty and short texts overlap with nothing, repeated
+    rows count once, and an empty table of either kind gives no rows.
+    """
+    place = ["id", "item", "shift"]
+    order = Window.partitionBy(*place).orderBy("first_word", "n_words")
+    end = F.col("first_word") + F.col("n_words")
+    reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    found = (_stretches(docs, items, id_col=id_col, item_col=item_col, **options)
+             .groupBy(*place, "first_word", "n_words").agg(F.first("missed").alias("missed"))
+             .withColumn("opens", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))
+             .withColumn("part", F.sum("opens").over(order))
+             .groupBy(*place, "part").agg(F.min("first_word").alias("first_word"), F.max(end).alias("end"),
+                                          F.size(F.array_distinct(F.flatten(F.collect_list("missed")))).alias("n_missed"))
+             .withColumn("n_words", F.col("end") - F.col("first_word")))
+    best = F.max(F.struct((F.col("n_words") - F.col("n_missed")).alias("n_equal"), "n_words",
+                          (-F.col("first_word")).alias("back"))).alias("best")
     return found.groupBy("id", "item").agg(best).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.back")).alias("first_word"),
         "best.n_words", "best.n_equal")
@@ -171,5 +196,6 @@ def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
 def without_test_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs``, all columns, that overlap with no test item (texts are told apart by a 64-bit hash)."""
     rows = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
-    tainted = overlaps(rows.select("text_key", "text"), items, id_col="text_key", **options).select("text_key").distinct()
+    tainted = (_stretches(rows.select("text_key", "text"), items, id_col="text_key", **options)
+               .select(F.col("id").alias("text_key")).distinct())
     return rows.select("text_key", "row").join(tainted, "text_key", "left_anti").select("row.*")

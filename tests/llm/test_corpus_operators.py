@@ -147,6 +147,15 @@ def test_test_passages_are_found_wherever_words_are_replaced(spark):
     assert set(got) == {(0, 0), (1, 0), (2, 0), (3, 0), (4, 1), (5, 1)} and got[4, 1] == got[5, 1] == 7
 
 
+def test_long_test_passages_are_reported_whole(spark):
+    words = prose(220, 200).split()
+    changed = [("other" if k in (50, 120) else w) for k, w in enumerate(words)]
+    texts = [f"{prose(1, 30)} {' '.join(words)} {prose(2, 30)}", f"{' '.join(changed)} {prose(3, 30)}"]
+    items = spark.createDataFrame([(0, " ".join(words))], "item_id long, text string")
+    got = [tuple(r) for r in benchmark_overlap.overlaps(documents(spark, texts), items).orderBy("doc_id").collect()]
+    assert got == [(0, 0, 30, 200, 200), (1, 0, 0, 200, 198)]
+
+
 def test_items_of_a_few_words_must_be_a_line(spark):
     texts = [prose(1, 30) + " the end " + prose(2, 30), "one\n The  end \n" + prose(3, 9), "the", "the end", "the\nend", "the end of it"] + ODD
     items = spark.createDataFrame([(0, "the"), (1, "the end")], "item_id long, text string")
