@@ -1,15 +1,15 @@
 """Streaming jobs over the shipment tracking feed and inspections.
 
 Records may arrive weeks late and out of order, so no watermark drops
-anything: per-key state lives in Spark's checkpointed state store and a
-restarted query resumes from its last committed batch.  Sinks write one
+anything: what is known of each key is kept in Spark's checkpointed state
+store or in a log, and a restarted query resumes from its last committed batch.  Sinks write one
 numbered snapshot or log partition per batch id, so a replayed batch
 replaces its own output and never doubles rows.
 
 * ``track_latest_shipments``: latest record per shipment_id (streaming
   ``max_by`` aggregation, update mode).
 * ``run_otif_stream``: running on-time rate per supplier; each shipment's
-  previous contribution is kept in state and retracted when a newer record
+  previous contribution is kept in a log and retracted when a newer record
   supersedes it.
 * ``run_inspection_alerts``: weekly failed-inspection counts per supplier,
   alerting at three or more.
@@ -17,14 +17,8 @@ replaces its own output and never doubles rows.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from procura.functions.rounding import percent
 from procura.operators.ranking import latest_per_key
@@ -32,8 +26,6 @@ from procura.operators.versions import current_shipments, distinct_rows
 from procura.schemas import columns_of, schema_of
 from procura.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ALERT_MIN_FAILURES = 3
 
 
@@ -78,57 +70,49 @@ def latest_shipment_state(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def po_promises(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per PO: its supplier and the latest non-null promised line date."""
-    last = distinct_rows(lines, "po_lines").groupBy("po_number").agg(F.max("delivery_date").alias("last_delivery"))
+    last = lines.groupBy("po_number").agg(F.max("delivery_date").alias("last_delivery"))
     sup = distinct_rows(headers, "po_headers").select("po_number", "supplier_id")
     return sup.join(last, "po_number", "full")
 
 
-# Supplier ids pass through pandas as text: with nulls among them, numbers would become floats and lose digits.
-DELTA_SCHEMA = "supplier_id string, d_shipments long, d_on_time long"
-STATE_SCHEMA = "recorded_at timestamp, supplier_id string, counted long, on_time long"
-
-
-def _contribution_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches))
-    newest = pdf.loc[pdf["recorded_at"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest["recorded_at"]):
-        return
-    out = []
-    if old is not None and old[2]:
-        out.append((old[1], -1, -int(old[3])))
-    counted = bool(pd.notna(newest["arrival_date"]) and pd.notna(newest["supplier_id"]))
-    on_time = bool(counted and pd.notna(newest["last_delivery"]) and newest["arrival_date"] <= newest["last_delivery"])
-    if counted:
-        out.append((newest["supplier_id"], 1, int(on_time)))
-    state.update((newest["recorded_at"], newest["supplier_id"] if counted else None, int(counted),
-                  int(on_time)))
-    if out:
-        yield pd.DataFrame(out, columns=["supplier_id", "d_shipments", "d_on_time"])
-
-
 def run_otif_stream(stream: DataFrame, promises: DataFrame, result_dir: str, checkpoint: str) -> None:
-    """Keep ``result_dir`` holding shipments and on-time counts per supplier, batch by batch."""
-    enriched = (stream.select("shipment_id", "po_number", "arrival_date", "recorded_at")
-                .join(promises.withColumn("supplier_id", F.col("supplier_id").cast("string")), "po_number", "left"))
-    deltas = enriched.groupBy("shipment_id").applyInPandasWithState(
-        _contribution_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Keep ``result_dir`` holding shipments and on-time counts per supplier, batch by batch.
+
+    What each batch's shipments count for is kept in ``result_dir/log``.
+    """
     spark = stream.sparkSession
+    log = f"{result_dir}/log"
+    supplier = F.when(F.col("arrival_date").isNotNull(), F.col("supplier_id"))
+    on_time = F.coalesce(F.col("arrival_date") <= F.col("last_delivery"), F.lit(False)).cast("long")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("shipment_id").agg(F.max("recorded_at").alias("recorded_at"), *[
+            F.max_by(c, "recorded_at").alias(c) for c in ("supplier_id", "on_time")])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy(F.col("supplier_id").cast("long").alias("supplier_id")).agg(F.sum("d_shipments").alias("d_s"), F.sum("d_on_time").alias("d_o"))
+        counted = batch.join(promises, "po_number", "left").select(
+            "shipment_id", "recorded_at", supplier.alias("supplier_id"), on_time.alias("on_time"))
+        latest = newest(counted)
+        path = f"{log}/batch_id={batch_id}"
+        latest.write.mode("overwrite").parquet(path)
+        changes = spark.read.schema(latest.schema).parquet(path).withColumn("n", F.lit(1))
         prev_n = latest_snapshot(spark, result_dir, before=batch_id)
-        if prev_n is None:
-            merged = agg.select("supplier_id", F.col("d_s").alias("shipments"), F.col("d_o").alias("on_time"))
-        else:
-            prev = read_snapshot(spark, result_dir, prev_n)
-            merged = (prev.join(agg, "supplier_id", "full")
-                      .select("supplier_id",
-                              (F.coalesce("shipments", F.lit(0)) + F.coalesce("d_s", F.lit(0))).alias("shipments"),
-                              (F.coalesce("on_time", F.lit(0)) + F.coalesce("d_o", F.lit(0))).alias("on_time")))
+        if prev_n is not None:
+            earlier = (spark.read.schema(latest.schema).parquet(log).where(F.col("batch_id") < batch_id)
+                       .join(changes.select("shipment_id"), "shipment_id", "left_semi"))
+            old = newest(earlier).withColumn("n", F.lit(-1))
+            # A newer record takes back what the shipment counted for; an older one changes nothing.
+            both = changes.join(old.select("shipment_id", F.col("recorded_at").alias("known_at"), F.struct("supplier_id", "on_time", "n").alias("old")),
+                                "shipment_id", "left").where("known_at IS NULL OR recorded_at > known_at")
+            changes = both.select(F.inline(F.array_compact(F.array(F.struct("supplier_id", "on_time", "n"), "old"))))
+        merged = changes.where("supplier_id IS NOT NULL").select(
+            "supplier_id", F.col("n").cast("long").alias("shipments"), (F.col("n") * F.col("on_time")).alias("on_time"))
+        if prev_n is not None:
+            merged = read_snapshot(spark, result_dir, prev_n).unionByName(merged)
+        merged = merged.groupBy("supplier_id").agg(F.sum("shipments").alias("shipments"), F.sum("on_time").alias("on_time"))
         write_snapshot(merged.where(F.col("shipments") > 0), result_dir, batch_id)
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    _run(stream.select("shipment_id", "po_number", "arrival_date", "recorded_at").writeStream.foreachBatch(sink), checkpoint)
 
 
 def otif_result(spark: SparkSession, result_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs: split input, a restart midway, and the batch answer to compare with."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -58,6 +59,23 @@ def test_running_otif_equals_batch_answer(spark, scratch_dir):
     assert {k: v[:2] for k, v in got.items()} == want
 
 
+def test_running_otif_takes_back_what_newer_records_replace(spark, scratch_dir):
+    promises = spark.createDataFrame([("A", 1, dt.date(2025, 1, 10)), ("B", 2, dt.date(2025, 1, 10)), ("C", None, None)],
+                                     "po_number string, supplier_id long, last_delivery date")
+    src, result, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "result", "ckpt"))
+    # Shipment s is late, then on time, then moves to another order; an older record comes last.
+    batches = [[("s", "A", 11, 1), ("t", "A", 9, 1), ("u", "C", 9, 1)], [("s", "A", 10, 3)], [("s", "B", 12, 4), ("t", "A", None, 2)],
+               [("s", "A", 9, 2)]]
+    wanted = [{1: (2, 1)}, {1: (2, 2)}, {2: (1, 0)}, {2: (1, 0)}]
+    for k, (batch, want) in enumerate(zip(batches, wanted)):
+        rows = [(s, po, None, day and dt.date(2025, 1, day), None, None, None, dt.datetime(2025, 2, at)) for s, po, day, at in batch]
+        spark.createDataFrame(rows, schema_of("shipments")).coalesce(1).write.parquet(f"{src}/{k}")
+        tracking.run_otif_stream(stream_parts(spark, src, "shipments", 1), promises, result, ckpt)
+        assert {r.supplier_id: (r.shipments, r.on_time) for r in tracking.otif_result(spark, result).collect()} == want
+    # Nothing is held in the memory of executors between batches.
+    assert not os.path.exists(f"{ckpt}/state")
+
+
 def test_inspection_alerts_equal_batch_answer(spark, scratch_dir):
     folder = data_dir("sf0.01")
     src = os.path.join(scratch_dir, "src")
