@@ -1,4 +1,4 @@
-"""JSON documents, one record per file, with keys in any case."""
+"""JSON documents, each one record over any number of lines, with keys in any case."""
 
 from __future__ import annotations
 
@@ -8,13 +8,18 @@ from pyspark.sql import types as T
 
 from procura.functions.text import snake_case
 
+# The record separator of JSON text sequences (RFC 7464), which no JSON document can hold unescaped.
+SEPARATOR = "\x1e"
+
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read multi-line JSON documents, map keys to snake_case and cast to ``schema``.
 
+    A file holds one document, or many that are parted by ``SEPARATOR``; such a file can be large,
+    as several tasks read it.
     Dates are parsed from ``yyyy-MM-dd`` text; lists keep their order and repeats.
     """
-    raw = spark.read.option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    raw = spark.read.option("lineSep", SEPARATOR).option("mode", "FAILFAST").json(path)
     renamed = raw.toDF(*[snake_case(c) for c in raw.columns])
     have = {f.name: f.dataType for f in renamed.schema.fields}
     cols = []

@@ -9,7 +9,7 @@ from procura.schemas import SCHEMAS, schema_of
 from procura.sources.delimited import read_table_csv, write_table_csv
 from procura.sources.documents import read_text_documents
 from procura.sources.html_tables import extract_html_tables, first_table_rows
-from procura.sources.records import read_json_records
+from procura.sources.records import SEPARATOR, read_json_records
 from procura.sources.registry import flatten_company_registry
 
 # Vendor rows made up for the test, with commas, doubled quotes, line breaks,
@@ -61,6 +61,15 @@ def test_json_records_map_title_case_keys(spark, scratch_dir):
     assert rows["P2"].scope_area == [] and rows["P2"].client is None
 
 
+def test_json_records_share_a_file(spark, scratch_dir):
+    docs = [json.dumps({"Project Code": f"P{k}", "Scope Area": ["x", "}\n{"]}, indent=2) for k in range(300)]
+    with open(os.path.join(scratch_dir, "all.json"), "w", encoding="utf-8") as fh:
+        fh.write(SEPARATOR.join(docs))
+    rows = read_json_records(spark, scratch_dir, schema_of("projects")).collect()
+    assert sorted(r.project_code for r in rows) == sorted(f"P{k}" for k in range(300))
+    assert all(r.scope_area == ["x", "}\n{"] for r in rows)
+
+
 def test_text_documents_keep_whole_content(spark, scratch_dir):
     long_text = "é" * 2500 + "\nend"
     for name, body in [("1.txt", long_text), ("2.txt", "short\r\n")]:
