@@ -22,6 +22,7 @@ from procura.operators.ranking import best_per_key, number_rows
 from procura.plans.rules import DEFAULT_AS_OF, PREFERRED_REGIONS, select_vendor
 from procura.plans.scoping import current_items
 from procura.session import fresh_dir
+from procura.sources.documents import write_text_documents
 from procura.tables import Tables
 
 QUOTE_DAYS = 7
@@ -103,7 +104,7 @@ def rfq_generation(spark: SparkSession, item_lines: DataFrame, vendors: DataFram
     """Select vendors by rule, allocate items, compose and write the RFQs.
 
     Writes the ``rfq_packets`` table and, under ``rfq_documents``, one text
-    file per packet in a folder named by project_code and vendor_name.
+    file ``<project_code>/<vendor_name>.txt`` per packet.
     Vendors without items get no packet.
     """
     items = current_items(item_lines)
@@ -111,9 +112,8 @@ def rfq_generation(spark: SparkSession, item_lines: DataFrame, vendors: DataFram
     packets = rfq_packets(allocated, items, projects, as_of)
     packets.write.mode("overwrite").parquet(f"{out_dir}/rfq_packets")
     written = spark.read.parquet(f"{out_dir}/rfq_packets")
-    (written.select("project_code", "vendor_name", "packet_text")
-     .repartition("project_code", "vendor_name")
-     .write.mode("overwrite").partitionBy("project_code", "vendor_name").text(f"{out_dir}/rfq_documents"))
+    write_text_documents(written.select(F.col("project_code").alias("folder"), F.col("vendor_name").alias("name"),
+                                        F.col("packet_text").alias("text")), f"{out_dir}/rfq_documents")
     return written
 
 

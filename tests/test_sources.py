@@ -7,7 +7,7 @@ import os
 from procura.plans import exports
 from procura.schemas import SCHEMAS, schema_of
 from procura.sources.delimited import read_table_csv, write_table_csv
-from procura.sources.documents import read_text_documents
+from procura.sources.documents import read_text_documents, write_text_documents
 from procura.sources.html_tables import extract_html_tables, first_table_rows
 from procura.sources.records import SEPARATOR, read_json_records
 from procura.sources.registry import flatten_company_registry
@@ -70,6 +70,19 @@ def test_json_records_share_a_file(spark, scratch_dir):
     assert all(r.scope_area == ["x", "}\n{"] for r in rows)
 
 
+def test_documents_are_files_named_by_their_row(spark, scratch_dir):
+    rows = [("P1", "A/B Ltd.", "one\ntwo"), ("P1", "Ünion", ""), ("..", None, "é")]
+    for again in (rows, rows[:2]):
+        write_text_documents(spark.createDataFrame(again, "folder string, name string, text string"), f"file:{scratch_dir}/out")
+        found = {}
+        for folder, _, names in os.walk(f"{scratch_dir}/out"):
+            for name in names:
+                if name.endswith(".txt"):
+                    with open(os.path.join(folder, name), encoding="utf-8", newline="") as fh:
+                        found[os.path.relpath(os.path.join(folder, name), f"{scratch_dir}/out")] = fh.read()
+        assert found == dict(zip(("P1/A%2FB Ltd..txt", "P1/Ünion.txt", "%2E./%.txt"), (r[2] for r in again)))
+
+
 def test_text_documents_keep_whole_content(spark, scratch_dir):
     long_text = "é" * 2500 + "\nend"
     for name, body in [("1.txt", long_text), ("2.txt", "short\r\n")]:
