@@ -91,3 +91,13 @@ def test_purchase_orders_hold_at_most_fifteen_lines(spark):
     for r in out:
         counts[r.po_number] = counts.get(r.po_number, 0) + 1
     assert max(counts.values()) == 15 and counts["PO10003_3"] == 1
+
+
+def test_lines_meet_their_vendors_last(spark):
+    items = spark.createDataFrame([(k, "Steel Valve", None) for k in range(40)], "line_id long, item_name string, delivery_date date")
+    vendors = spark.createDataFrame([(k, f"v{k}", "Oman", "CE", "Valves, steel valve", k) for k in range(50)],
+                                    "vendor_seq long, vendor_name string, region string, certifications string, expertise string, avg_lead_time_days int")
+    pairs = rules.eligible_vendors(items, vendors)
+    assert sorted((r.line_id, r.vendor_seq) for r in pairs.collect()) == [(i, v) for i in range(40) for v in range(50)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "norm_name" in next(line for line in plan.splitlines() if "Join " in line)
