@@ -174,7 +174,8 @@ def mix(df: DataFrame, weights: dict[str | None, float], id_col: str = "doc_id",
     own = F.explode(F.sequence(F.floor(first / block), F.floor((end - 1) / block))).alias("block")
     stretches = rows.where("size > 0").select("source_no", "start", "size", own)
     begin, stop = F.greatest(first, F.col("block") * block), F.least(end, (F.col("block") + 1) * block)
-    taken = stretches.join(slots, ["source_no", "block"]).select(
+    # Both sides unfold into far more rows than Spark expects from the tables behind them, so neither may be broadcast.
+    taken = stretches.join(slots.hint("merge"), ["source_no", "block"]).select(
         "shard", "slot", "source_no", "start", (begin - first).alias("first_word"), (stop - begin).alias("n_words"))
     table = df.sparkSession.createDataFrame([(k, n, t) for k, (n, t) in enumerate(zip(sizes, wanted))],
                                             "source_no bigint, source_size bigint, target double")

@@ -139,6 +139,13 @@ def test_mixture_reaches_its_targets(spark):
     assert mixture.taken_words(mixture.mix(empty(df), weights)).count() == 0
 
 
+def test_mixture_broadcasts_no_blocks(spark):
+    """Blocks are unfolded from small tables but grow with the corpus, so no machine may have to hold all of them."""
+    df = table(spark, [(chatter(k, 50), None, f"s{k % 3}") for k in range(30)])
+    taken = mixture.mix(df, {"s0": 1, "s1": 2, "s2": 3}, block=16, shards=5).taken
+    assert "Broadcast" not in taken._jdf.queryExecution().executedPlan().toString()
+
+
 def test_inner_ends_match_sets_of_ends():
     r = random.Random(4)
     for _ in range(300):
