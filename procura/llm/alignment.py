@@ -28,6 +28,9 @@ from procura.session import saved
 
 # Pairs of tokens whose counts are looked up at a time.
 TABLE_PAIRS = 1 << 23
+# Links of a batch of documents that are worked on at a time, and bytes of text encoded at a time.
+HELD_LINKS = 1 << 20
+ENCODED_BYTES = 1 << 19
 # How the byte-level tokenizer parts a text before it merges bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -157,7 +160,7 @@ def aligned(df: DataFrame, ranks: bytes, model: bytes, id_col: str = "doc_id", t
     files = df.sparkSession.sparkContext.broadcast((ranks, model))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, max_bytes=ENCODED_BYTES):
             texts = [t or "" for t in part.column("text").to_pylist()]
             n_a, n_b, n_groups, groups, links = zip(*_aligner(*files.value).align(texts))
             offsets = np.cumsum([0, *map(len, links)]).astype(np.int32)
@@ -178,14 +181,27 @@ def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (column.flatten().to_numpy(), np.repeat(np.arange(len(column)), sizes), np.concatenate([[0], np.cumsum(sizes)]))
 
 
+def link_runs(batch: pa.RecordBatch, column: int, held: int = HELD_LINKS) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole rows with at most ``held`` values in the lists of ``column``, or one longer row."""
+    ends = np.cumsum(batch.column(column).value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + held, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def link_counts(links: DataFrame, second_size: int) -> DataFrame:
     """``link, n, best``: in how many rows of ``links`` each link occurs, and whether no other of its first token occurs in more."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            link, row, _ = _flat(batch.column(0))
-            once = np.unique(row << 32 | link) & 0xFFFFFFFF
-            own, n = np.unique(once, return_counts=True)
-            yield pa.record_batch([pa.array(own.astype(np.int32)), pa.array(n)], ["link", "n"])
+            once = [np.zeros(0, np.int32)]
+            for part in link_runs(batch, 0):
+                link, row, _ = _flat(part.column(0))
+                once.append((np.unique(row << 32 | link) & 0xFFFFFFFF).astype(np.int32))
+            own, n = np.unique(np.concatenate(once), return_counts=True)
+            yield pa.record_batch([pa.array(own), pa.array(n)], ["link", "n"])
 
     counts = saved(links.select("links").mapInArrow(run, "link int, n bigint").groupBy("link").agg(F.sum("n").alias("n")), "link-counts")
     first = F.floor(F.col("link") / second_size).alias("first")
@@ -213,8 +229,8 @@ def with_support(links: DataFrame, second_size: int, table_pairs: int = TABLE_PA
 
 def _adding(table):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, n, best = table.value
+        links, n, best = table.value
+        for batch in (part for whole in batches for part in link_runs(whole, whole.schema.get_field_index("links"))):
             names = batch.schema.names
             own, _, offsets = _flat(batch.column(names.index("links")))
             at = np.minimum(np.searchsorted(links, own), max(len(links) - 1, 0))

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -200,3 +201,11 @@ def test_byte_level_pattern_parts_texts_without_loss():
     text = "it's 12 o'clock,\n\n  isn't it?  "
     plain = tiktoken.Encoding("bytes", pat_str=alignment.BYTE_LEVEL_PATTERN, mergeable_ranks={bytes([k]): k for k in range(256)}, special_tokens={})
     assert plain.decode(plain.encode_ordinary(text)) == text and os.environ["TOKENIZER_DIR"]
+
+
+def test_links_are_worked_on_in_runs_of_bounded_size():
+    lists = [[1] * n if n is not None else None for n in (3, 0, 4, None, 25, 1, 6, 3, 1)]
+    batch = pa.record_batch([pa.array(range(len(lists))), pa.array(lists, pa.list_(pa.int32()))], ["doc_id", "links"])
+    runs = list(alignment.link_runs(batch, 1, held=10))
+    assert pa.Table.from_batches(runs).to_pylist() == batch.to_pylist()
+    assert [sum(len(x or []) for x in run["links"].to_pylist()) for run in runs] == [7, 25, 10, 1]
