@@ -6,13 +6,13 @@ saves that way goes to the words never seen after it, in proportion to their own
 probability.  The back-off weight divides the saved mass by exactly the probability
 of those words, so each context's distribution sums to one.
 
-Words rarer than one token in a million form one class in the bigram counts; within
-the class, each has its share by its own discounted count, and all unknown words
-together have the mass saved on single words.  At most a million words can be more
-frequent than that, however large the corpus, so tables by word fit in each task.
-Likewise, tasks hold the counts of all bigrams more frequent than one in five
-million.  The other words and bigrams are looked up by a join with the count tables,
-where no key is frequent enough to skew it.
+Every word has bigrams of its own, as context and as next word, however rare it is;
+all unknown words together have the mass saved on single words.  How often something
+occurs only decides where it is looked up.  Tasks hold the words more frequent than
+one token in a million and the bigrams of such words more frequent than one in five
+million: at most a million and five million, however large the corpus.  All others
+are looked up by a join with the count tables, where no key is frequent enough to
+skew it.
 
 A count table holds, for each key, what knowing it adds to a score; a text's score is
 the sum over its tokens as if nothing were known, plus what the join finds.
@@ -35,6 +35,8 @@ SMALL = 5
 FREQUENT_WORD = 1e-6
 FREQUENT_PAIR = 2e-7
 ADDED = 0.1
+# Marks the ids of words that tasks do not hold.
+RARE = np.uint64(1 << 63)
 
 
 def discounts(seen: dict[int, int]) -> np.ndarray:
@@ -63,8 +65,9 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
 class Words:
     """Frequent words by sorted hash with their counts, and what scoring needs of all others.
 
-    Ids: 0 for the class of rare and unknown words, k + 1 for the k-th frequent
-    word, then the end, then the start (only ever a context).
+    Ids: k + 1 for the k-th frequent word, then the end, then the start (only ever a
+    context).  All other words have negative ids made of their hashes.  In arrays by
+    id they share place 0, which holds what is true of unknown words.
     """
 
     hashes: np.ndarray
@@ -80,10 +83,11 @@ class Words:
         return len(self.hashes) + 1
 
     def ids(self, words: np.ndarray) -> np.ndarray:
+        rare = (words | RARE).view(np.int64)
         if not len(self.hashes):
-            return np.zeros(len(words), np.int64)
+            return rare
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at + 1, 0)
+        return np.where(self.hashes[at] == words, at + 1, rare)
 
     def share(self, counts: np.ndarray) -> np.ndarray:
         """Probability of a single word by its count, before any context."""
@@ -93,7 +97,7 @@ class Words:
         """``known`` is the sum of all discounted counts over the total."""
         self._known = known
         inner = self.share(np.append(self.counts, self.ends))
-        self.probability = np.concatenate([[max(1 - inner.sum(), self.unknown)], inner])
+        self.probability = np.concatenate([[self.unknown], inner])
         return self
 
     def base(self, counts: np.ndarray) -> np.ndarray:
@@ -115,7 +119,12 @@ def _pairs(part: pa.RecordBatch, words: Words):
 
 
 def _keys(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    return mixed((before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64)) + np.uint64(0x632BE59BD9B4E019))
+    return mixed(mixed(before.astype(np.uint64) + np.uint64(0x632BE59BD9B4E019)) + ids.astype(np.uint64))
+
+
+def _place(ids: np.ndarray) -> np.ndarray:
+    """Where arrays by id hold a word: all rare ones share place 0."""
+    return np.maximum(ids, 0)
 
 
 def _counted(docs: DataFrame, make, columns: str) -> DataFrame:
@@ -165,33 +174,60 @@ class Contexts:
     discounted: np.ndarray
 
 
-def weigh_contexts(pairs: DataFrame, words: Words, factors: np.ndarray) -> Contexts:
-    """Exactly normalised back-off weights from the table ``before, id, n``."""
+def _context_sums(pairs: DataFrame, words: Words, factors: np.ndarray) -> DataFrame:
+    """``before, n, saved, seen``: the count of each context, what discounting saves of it, and the probability of the words seen after it.
+
+    ``pairs`` has the columns ``before, id, n``, and ``share``, the probability of the next word, where that may be rare.
+    """
     shared = pairs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             before, id_, n = (batch.column(c).to_numpy() for c in ("before", "id", "n"))
+            share = shared.value.probability[_place(id_)]
+            if "share" in batch.schema.names:
+                share = np.where(id_ < 0, batch.column("share").to_numpy(), share)
             own, at = np.unique(before, return_inverse=True)
-            sums = [np.bincount(at, x, len(own)) for x in (n, n - discounted(n, factors), shared.value.probability[id_])]
-            yield pa.record_batch([pa.array(own), *map(pa.array, sums)], ["before", "n", "saved", "seen"])
+            sums = [np.bincount(at, x, len(own)) for x in (n, n - discounted(n, factors), share)]
+            yield pa.record_batch([pa.array(own.astype(np.int64)), *map(pa.array, sums)], ["before", "n", "saved", "seen"])
+
+    return (pairs.mapInArrow(run, "before bigint, n double, saved double, seen double").groupBy("before")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "saved", "seen")]))
 
-    rows = (pairs.mapInArrow(run, "before int, n double, saved double, seen double").groupBy("before")
-            .agg(*[F.sum(c).alias(c) for c in ("n", "saved", "seen")]).toArrow())
-    at, n, spared, seen = (rows[c].to_numpy() for c in ("before", "n", "saved", "seen"))
+
+def _backed_off(n: np.ndarray, spared: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``total, weight, discounted`` of ``Contexts`` from the sums of each context."""
     rest = 1 - seen
     full, stuck = rest < 1e-9, (spared < 1e-9) & (rest >= 1e-9)
+    return n + stuck, np.where(full, 1, np.where(stuck, 1, spared) / (n + stuck) / np.where(full, 1, rest)), ~full
+
+
+def weigh_contexts(pairs: DataFrame, words: Words, factors: np.ndarray) -> Contexts:
+    """Exactly normalised back-off weights of frequent words from the table ``before, id, n``."""
+    rows = _context_sums(pairs, words, factors).toArrow()
+    at, *sums = (rows[c].to_numpy() for c in ("before", "n", "saved", "seen"))
     out = Contexts(np.ones(words.end + 2), np.ones(words.end + 2), np.ones(words.end + 2, bool))
-    out.total[at] = n + stuck
-    out.weight[at] = np.where(full, 1, np.where(stuck, 1, spared) / (n + stuck) / np.where(full, 1, rest))
-    out.discounted[at] = ~full
+    out.total[at], out.weight[at], out.discounted[at] = _backed_off(*sums)
     return out
 
 
+def _rare_contexts(pairs: DataFrame, words: Words, factors: np.ndarray) -> DataFrame:
+    """``before, total, weight, discounted``: the same for contexts that tasks do not hold."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _backed_off(*(batch.column(c).to_numpy() for c in ("n", "saved", "seen")))
+            yield pa.record_batch([batch.column("before"), *map(pa.array, found)], ["before", "total", "weight", "discounted"])
+
+    return _context_sums(pairs, words, factors).mapInArrow(run, "before bigint, total double, weight double, discounted boolean")
+
+
+def _gain(n, factors: np.ndarray, total, weight, is_discounted, share):
+    return np.log10(np.where(is_discounted, discounted(n, factors), n) / total) - np.log10(weight * share)
+
+
 def gain(words: Words, contexts: Contexts, factors: np.ndarray, before, ids, n) -> np.ndarray:
-    """What having seen a pair ``n`` times adds to the logarithm of backing off."""
-    seen = np.where(contexts.discounted[before], discounted(n, factors), n) / contexts.total[before]
-    return np.log10(seen) - np.log10(contexts.weight[before] * words.probability[ids])
+    """What having seen a pair of frequent words ``n`` times adds to the logarithm of backing off."""
+    return _gain(n, factors, contexts.total[before], contexts.weight[before], contexts.discounted[before], words.probability[ids])
 
 
 def score_texts(df: DataFrame, trained_on: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -218,13 +254,26 @@ def score_texts(df: DataFrame, trained_on: Column, id_col: str = "doc_id", text_
 
     def make(part):
         _, ids, before, _, _ = _pairs(part, known_words.value)
-        pair, n = np.unique(before << 32 | ids, return_counts=True)
-        return (pair >> 32).astype(np.int32), (pair & 0xFFFFFFFF).astype(np.int32), n
+        _, one, n = np.unique(_keys(before, ids), return_index=True, return_counts=True)
+        return before[one], ids[one], n
 
-    pairs = saved(_counted(train, make, "before int, id int"), "pair-counts")
-    factors = discounts(_seen(pairs))
-    contexts = weigh_contexts(pairs, words, factors)
-    frequent = pairs.where(F.col("n") >= max(SMALL + 1, FREQUENT_PAIR * words.total)).toArrow()
+    def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = known_words.value
+        for batch in batches:
+            word, n = (batch.column(c).to_numpy() for c in ("word", "n"))
+            yield pa.record_batch([pa.array((word.view(np.uint64) | RARE).view(np.int64)), batch.column("word"), batch.column("n"),
+                                   pa.array(words.share(n))], ["id", "word", "n", "share"])
+
+    counted = saved(_counted(train, make, "before bigint, id bigint"), "pair-counts")
+    factors = discounts(_seen(counted))
+    rare_words = word_counts.where(F.col("n") < FREQUENT_WORD * words.total).mapInArrow(
+        shares, "id bigint, word bigint, n bigint, share double")
+    to_rare = saved(counted.where("id < 0").join(rare_words.select("id", "share"), "id"), "rare-pairs")
+    pairs = counted.where("id >= 0").withColumn("share", F.lit(0.0)).unionByName(to_rare)
+    contexts = weigh_contexts(pairs.where("before >= 0"), words, factors)
+    rare_contexts = saved(_rare_contexts(pairs.where("before < 0"), words, factors), "rare-contexts")
+    held = (F.col("n") >= max(SMALL + 1, FREQUENT_PAIR * words.total)) & (F.col("before") >= 0) & (F.col("id") >= 0)
+    frequent = counted.where(held).toArrow()
     before, ids, n = (frequent[c].to_numpy() for c in ("before", "id", "n"))
 
     keys, gains = _keys(before, ids), gain(words, contexts, factors, before, ids, n)
@@ -242,10 +291,8 @@ def score_texts(df: DataFrame, trained_on: Column, id_col: str = "doc_id", text_
     def local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words, contexts, _, ids, before, row, _, _, known, gains = tokens(part)
-            rare_unknown = np.log10(words.unknown / words.probability[0])
-            score = (np.log10(contexts.weight[before] * words.probability[ids]) + np.where(known, gains, 0)
-                     + np.where(ids == 0, rare_unknown, 0))
-            counts = np.concatenate([[0], words.counts, [words.ends]])[ids]
+            score = np.log10(contexts.weight[_place(before)] * words.probability[_place(ids)]) + np.where(known, gains, 0)
+            counts = np.concatenate([[0], words.counts, [words.ends]])[_place(ids)]
             n = part.num_rows
             yield pa.record_batch(
                 [part.column("row_key"), part.column("id"), pa.array(np.bincount(row, minlength=n)),
@@ -256,30 +303,31 @@ def score_texts(df: DataFrame, trained_on: Column, id_col: str = "doc_id", text_
     def lookups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             _, _, hashes, ids, _, row, plain, pair, known, _ = tokens(part)
-            rare = ids[plain] == 0
+            rare = ids[plain] < 0
             key = np.concatenate([pair[~known], hashes[rare]]).view(np.int64)
             own = np.concatenate([row[~known], row[plain][rare]])
             yield pa.record_batch([part.column("row_key").take(pa.array(own)), pa.array(key)], ["row_key", "key"])
 
     def pair_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = model.value[:3]
+        words, contexts, factors = model.value[:3]
         for batch in batches:
-            before, ids, n = (batch.column(c).to_numpy() for c in ("before", "id", "n"))
+            before, ids, n, share, *own = (batch.column(c).to_numpy(zero_copy_only=False) for c in (
+                "before", "id", "n", "share", "total", "weight", "discounted"))
+            at = _place(before)
+            context = [np.where(before < 0, x, y[at]) for x, y in zip(own, (contexts.total, contexts.weight, contexts.discounted))]
+            gains = _gain(n, factors, *context, np.where(ids < 0, share, words.probability[_place(ids)]))
             yield pa.record_batch([pa.array(_keys(before, ids).view(np.int64)), pa.array(np.zeros(len(n), np.int32)),
-                                   pa.array(gain(*known, before, ids, n).astype(np.float32))], ["key", "n", "gain"])
-
-    def word_gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = known_words.value
-        for batch in batches:
-            n = batch.column("n").to_numpy()
-            yield pa.record_batch([batch.column("word"), pa.array(n.astype(np.int32)), pa.array(
-                np.log10(words.share(n) / words.unknown).astype(np.float32))], ["key", "n", "gain"])
+                                   pa.array(gains.astype(np.float32))], ["key", "n", "gain"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    less_frequent = F.col("n") < max(SMALL + 1, FREQUENT_PAIR * words.total)
-    table = (pairs.where(less_frequent).mapInArrow(pair_gains, "key bigint, n int, gain float")
-             .unionByName(word_counts.where(F.col("n") < FREQUENT_WORD * words.total)
-                          .mapInArrow(word_gains, "key bigint, n int, gain float")))
+    others = pairs.where(~held)
+    after_frequent = others.where("before >= 0").select("*", F.lit(1.0).alias("total"), F.lit(1.0).alias("weight"), F.lit(True).alias("discounted"))
+    # A rare word is also the context of the token after it, so its row brings the weight of backing off from it.
+    word_gains = rare_words.join(rare_contexts.withColumnRenamed("before", "id"), "id").select(
+        F.col("word").alias("key"), F.col("n").cast("int").alias("n"),
+        F.log10(F.col("share") / float(words.unknown) * F.col("weight")).cast("float").alias("gain"))
+    table = (after_frequent.unionByName(others.where("before < 0").join(rare_contexts, "before"))
+             .mapInArrow(pair_gains, "key bigint, n int, gain float").unionByName(word_gains))
     is_word = F.col("n") > 0
     base = F.log10((F.col("n") + ADDED) / ADDED)
     found = (docs.mapInArrow(lookups, "row_key bigint, key bigint").join(table, "key").groupBy("row_key")

@@ -240,6 +240,20 @@ def test_language_model_sums_to_one_and_knows_its_corpus(spark):
         assert p.sum() == pytest.approx(1)
 
 
+def test_language_scores_do_not_depend_on_where_counts_are_held(spark, monkeypatch):
+    df = documents(spark, [prose(k % 50, 60) + " " + prose(k, 20) for k in range(70)] + ODD[:5])
+
+    def scores():
+        return {r.doc_id: r[1:] for r in katz.score_texts(df, F.col("doc_id") % 5 != 0).collect()}
+
+    want = scores()
+    # In a corpus of many million words, most words are this rare.
+    monkeypatch.setattr(katz, "FREQUENT_WORD", 2e-3)
+    monkeypatch.setattr(katz, "FREQUENT_PAIR", 1e-3)
+    got = scores()
+    assert len(got) == 75 and all(got[k] == pytest.approx(want[k], rel=1e-5) for k in want)
+
+
 def test_licences_are_recognised(spark):
     mit = dict(licences.TEMPLATES[::-1])["MIT"]
     wrapped = next(t for n, t in licences.TEMPLATES if n == "MIT" and len(t) > 100).replace(", ", ",\n")
