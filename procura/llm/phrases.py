@@ -5,10 +5,11 @@ A phrase can only be frequent if every part of it is, so the corpus is searched
 1. Pairs of neighbouring words are counted over the whole corpus, each word standing as 32 bits of
    its hash and all languages together.  Such a sum can only be too high, so no frequent pair is lost.
 2. Triples are looked for only where both of their pairs may be frequent, and summed the same way.
-3. The words, pairs and triples left are the candidates.  They go into double-array tries of a
-   bounded size, which are broadcast one after another.  Each task moves the states of all text
-   positions through the trie at once, a word at a time, and counts the accepting states per
-   language; the counts of all tasks are added up.  These counts are exact.
+3. The words, pairs and triples left are the candidates.  They are dealt by their first word into
+   double-array tries of a bounded size, each built by the task that uses it.  One more reading of
+   the texts sends every trie the phrases that begin with its words, summed up beforehand.  A task
+   moves the states of all of them through its trie at once, a word at a time, and counts the
+   accepting states per language.  These counts are exact.
 
 Scores, absorbed phrases and ranks then follow from joins of the counts.
 """
@@ -27,8 +28,10 @@ from procura.llm.texts import flat_bytes, mixed, slices
 from procura.session import saved
 
 # Phrases in one trie, and words that a task gathers before it counts them.
-TRIE_PHRASES = 1 << 20
+TRIE_PHRASES = 1 << 17
 GATHERED = 1 << 22
+# Phrases that a row lists at most.
+LISTED = 1 << 14
 
 _INSIDE, _BLANK, _BREAK = range(3)
 _KIND = np.zeros(256, np.uint8)
@@ -303,56 +306,140 @@ def bases(first: np.ndarray, digits: np.ndarray, start: int) -> tuple[np.ndarray
     return base, len(used)
 
 
-def _counts(texts: DataFrame, trie, all_words: bool) -> DataFrame:
-    """``lang, phrase, n`` of the trie's phrases, to be summed; with ``all_words``, also their number, without a phrase."""
+def _slots(a, b, c):
+    """What the filter of phrases looks at, from the hashes of a phrase's words (0 beyond its end)."""
+    return a ^ (b >> np.uint64(5)) ^ (c >> np.uint64(11))
+
+
+def _occurrences(texts: DataFrame, cells, tries: int) -> DataFrame:
+    """``lang, part, a, b, c, n``: how often the longest phrase begins at a word, by the hashes of its words, to be summed.
+
+    Every word of the texts counts once.  Shorter phrases lead to longer ones, so they are not listed
+    apart; words that no phrase begins with count together, as 0.  A row lists many phrases of one
+    part, as a row for each would take longer to sort than to count.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
         for part in slices(batches):
             words = Words(part.column("text"))
+            if not len(words.hashes):
+                continue
+            a, none = words.hashes, np.zeros(2, np.uint64)
+            b = np.where(words.next, np.append(a[1:], none[:1]), none[0])
+            c = np.where(words.next & np.append(words.next[1:], False), np.append(a[2:], none)[:len(a)], none[0])
+            b = np.where(may_hold(cells.value, _slots(a, b, none[0])), b, none[0])
+            c = np.where((b > 0) & may_hold(cells.value, _slots(a, b, c)), c, none[0])
+            a = np.where((b > 0) | may_hold(cells.value, a), a, none[0])
             code = part.column("lang").dictionary_encode()
-            lang = np.asarray(code.indices)[words.row] if len(words.row) else words.row
-            for at, phrase in trie.value.accepted(words):
-                for k in np.unique(lang[at]):
-                    held.setdefault(code.dictionary[int(k)].as_py(), []).append(phrase[lang[at] == k])
-                size += len(at)
-            if all_words:
-                n = np.bincount(words.row, minlength=part.num_rows)
-                yield pa.record_batch([part.column("lang"), pa.nulls(len(n), pa.int64()), pa.array(n)], ["lang", "phrase", "n"])
-            if size > GATHERED:
-                yield from _counted(trie.value, held)
+            lang = np.asarray(code.indices)[words.row]
+            for k in np.unique(lang):
+                own = lang == k
+                found = _grouped(np.stack([a[own], b[own], c[own]]), np.ones(np.count_nonzero(own), np.int64))
+                held.setdefault(code.dictionary[int(k)].as_py(), []).append(found)
+                size += len(found[1])
+            if size > GATHERED // 4:
+                yield from _gathered(held, tries)
                 held, size = {}, 0
-        yield from _counted(trie.value, held)
+        yield from _gathered(held, tries)
+
+    return texts.mapInArrow(run, "lang string, part bigint, a array<bigint>, b array<bigint>, c array<bigint>, n array<bigint>")
+
+
+def _grouped(words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``words``, and the sum of ``n`` for each."""
+    key = mixed(mixed(words[0]) + words[1]) + words[2] * np.uint64(_BASE)
+    order = np.argsort(key)
+    first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+    return words[:, order[first]], np.add.reduceat(n[order], first)
 
-    return texts.mapInArrow(run, "lang string, phrase bigint, n bigint")
 
+def _gathered(held: dict[str, list], tries: int) -> Iterator[pa.RecordBatch]:
+    for lang, found in held.items():
+        words, n = _grouped(np.concatenate([w for w, _ in found], axis=1), np.concatenate([n for _, n in found]))
+        part = (words[0].view(np.int64) >> 32) % tries
+        order = np.argsort(part, kind="stable")
+        part, words, n = part[order], words[:, order].view(np.int64), n[order]
+        cuts = np.union1d(np.flatnonzero(np.append(True, np.diff(part) != 0)), np.arange(0, len(n), LISTED))
+        offsets = pa.array(np.append(cuts, len(n)).astype(np.int32))
+        yield pa.record_batch([pa.array([lang] * len(cuts)), pa.array(part[cuts]),
+                               *[pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (*words, n)]],
+                              ["lang", "part", "a", "b", "c", "n"])
 
-def _counted(trie: Trie, held: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for lang, accepted in held.items():
-        n = np.bincount(np.concatenate(accepted))
-        some = np.flatnonzero(n)
-        yield pa.record_batch([pa.array([lang] * len(some), pa.string()), pa.array(trie.phrase[some]), pa.array(n[some])],
-                              ["lang", "phrase", "n"])
+
+class Found:
+    """Occurrences as a text of three words each, for a trie to read."""
+
+    def __init__(self, words: np.ndarray):
+        self.hashes = words.T.ravel()
+        self.next = np.stack([words[1] > 0, words[2] > 0, np.zeros(words.shape[1], bool)]).T.ravel()
+
+
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, n`` from rows sorted by ``part, lang``.
+
+    The phrases of a part come first, without a language, and with their numbers as ``n``.
+    """
+    part, lang, listed, trie, sums, total = None, None, [], None, None, 0
+
+    def finished() -> Iterator[pa.RecordBatch]:
+        if lang is not None:
+            some = np.flatnonzero(sums)
+            yield pa.record_batch([pa.array([lang] * (len(some) + 1)), pa.array([*trie.phrase[some].tolist(), None], pa.int64()),
+                                   pa.array(np.append(sums[some], total))], ["lang", "phrase", "n"])
+
+    for batch in batches:
+        code = batch.column("lang").dictionary_encode()
+        names = code.dictionary.to_pylist()
+        lang_code = code.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        parts = batch.column("part").to_numpy()
+        cuts = np.flatnonzero((np.diff(parts) != 0) | (np.diff(lang_code) != 0)) + 1
+        for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if start == stop:
+                continue
+            rows = batch.slice(start, stop - start)
+            words = np.stack([rows.column(x).flatten().to_numpy() for x in "abc"]).view(np.uint64)
+            n = rows.column("n").flatten().to_numpy()
+            own = names[lang_code[start]] if lang_code[start] >= 0 else None
+            if parts[start] != part or own != lang:
+                yield from finished()
+                if parts[start] != part:
+                    part, listed, trie = parts[start], [], None
+                lang, total = own, 0
+                sums = None
+            if own is None:
+                listed.append((n, words))
+                continue
+            if trie is None:
+                phrase = np.concatenate([np.zeros(0, np.int64), *(x for x, _ in listed)])
+                known = np.concatenate([np.zeros((3, 0), np.uint64), *(w for _, w in listed)], axis=1).T
+                trie, listed = Trie(phrase, np.ma.array(known, mask=known == 0)), []
+            if sums is None:
+                sums = np.zeros(len(trie.phrase), np.int64)
+            total += int(n.sum())
+            for at, found in trie.accepted(Found(words)):
+                # Phrases begin with the first of each three words.
+                begins = at % 3 == 0
+                np.add.at(sums, found[begins], n[at[begins] // 3])
+    yield from finished()
 
 
 def phrase_counts(texts: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
-    """``lang, phrase, n``: how often each candidate occurs per language, and the number of all words (no phrase).
+    """``lang, phrase, n``: how often each candidate occurs per language; rows without a phrase add up to all words.
 
-    Phrases are dealt by their first word into as many tries as hold them at ``trie_phrases``
-    each on average; the texts are read once per trie.
+    Phrases and their occurrences are dealt by their first word into as many tries as hold them at
+    ``trie_phrases`` each on average.  The texts are read once, however many tries there are.
     """
-    tries = -(-phrases.count() // trie_phrases)
-    part = F.pmod(F.shiftright("a", 32), F.lit(max(tries, 1)))
-    out = None
-    for k in range(tries):
-        rows = phrases.where(part == k).select("phrase", "a", "b", "c").toArrow()
-        hashes = [rows.column(x).combine_chunks() for x in "abc"]
-        words = np.ma.array(np.stack([x.fill_null(0).to_numpy() for x in hashes], axis=1).view(np.uint64),
-                            mask=np.stack([np.asarray(x.is_null()) for x in hashes], axis=1))
-        trie = texts.sparkSession.sparkContext.broadcast(Trie(rows.column("phrase").to_numpy(), words))
-        counts = saved(_counts(texts, trie, k == 0).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "phrase-counts")
-        trie.destroy()
-        out = counts if out is None else out.unionByName(counts)
-    return out if out is not None else texts.sparkSession.createDataFrame([], "lang string, phrase bigint, n bigint")
+    spark = texts.sparkSession
+    tries = max(-(-phrases.count() // trie_phrases), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    listed = phrases.select("phrase", *[F.coalesce(x, F.lit(0)).alias(x) for x in "abc"])
+    slot = F.col("a").bitwiseXOR(F.shiftrightunsigned("b", 5)).bitwiseXOR(F.shiftrightunsigned("c", 11))
+    cells = spark.sparkContext.broadcast(key_filter(listed.select(slot.alias("slot"))))
+    part = F.pmod(F.shiftright("a", 32), F.lit(tries))
+    known = listed.select(F.lit(None).cast("string").alias("lang"), part.alias("part"), *[F.array(x).alias(x) for x in "abc"],
+                          F.array("phrase").alias("n"))
+    return saved(_occurrences(texts, cells, tries).unionByName(known)
+                 .repartition(tries, "part").sortWithinPartitions("part", F.col("lang").asc_nulls_first())
+                 .mapInArrow(_counted, "lang string, phrase bigint, n bigint"), "phrase-counts")
 
 
 def collocations(df: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = 10,
@@ -394,5 +481,5 @@ def collocations(df: DataFrame, text_col: str = "text", lang_col: str = "lang",
             .join(lowest, ["lang", "phrase"]))
     best = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("a").desc(), "text")
     ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= first)
-    return ranked.join(counts.where(F.col("phrase").isNull()).select("lang", "n"), "lang").select(
+    return ranked.join(counts.where(F.col("phrase").isNull()).groupBy("lang").agg(F.sum("n").alias("n")), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")

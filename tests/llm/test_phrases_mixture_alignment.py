@@ -209,3 +209,21 @@ def test_links_are_worked_on_in_runs_of_bounded_size():
     runs = list(alignment.link_runs(batch, 1, held=10))
     assert pa.Table.from_batches(runs).to_pylist() == batch.to_pylist()
     assert [sum(len(x or []) for x in run["links"].to_pylist()) for run in runs] == [7, 25, 10, 1]
+
+
+def test_texts_are_read_equally_often_for_any_number_of_tries(spark, monkeypatch):
+    rows, readings = table(spark, [(chatter(k, 60), "en", "s") for k in range(60)]), []
+    read = phrases.slices
+    counted = spark.sparkContext.accumulator(0)
+
+    def slices(batches):
+        for part in read(batches):
+            counted.add(part.num_rows)
+            yield part
+
+    monkeypatch.setattr(phrases, "slices", slices)
+    for trie_phrases in (1 << 20, 40):
+        before = counted.value
+        phrases.collocations(rows, min_count=4, trie_phrases=trie_phrases)
+        readings.append(counted.value - before)
+    assert readings == [180, 180]
