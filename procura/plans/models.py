@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from procura.plans.bom import new_rows, past_rows
 from procura.plans.scorecard import Purchasing, carrier_key
 from procura.operators.versions import current_suppliers
+from procura.session import saved
 from procura.tables import Tables
 
 SPLIT_DATE = dt.date(2025, 1, 1)
@@ -73,6 +74,9 @@ def late_shipment_model(p: Purchasing, suppliers: DataFrame, split: dt.date = SP
          .withColumn("n_lines_d", F.coalesce(F.col("n_lines").cast("double"), F.lit(0.0)))
          .withColumn("cap", F.coalesce(F.col("capacity_tpy").cast("double"), F.lit(0.0)))
          .withColumn("no_promise", F.col("last_delivery").isNull().cast("double")))
+    feats = ["slack", "promised_lead", "ship_lag", "spread", "log_value", "n_lines_d", "cap", "no_promise"]
+    # Rates, training and scoring all read these rows, so they are put together once.
+    s = saved(s.select("shipment_id", "supplier_id", "carrier_n", "po_date", "late", *feats), "shipment-features")
     train = s.where(F.col("po_date") < F.lit(split))
     test = s.where(F.col("po_date") >= F.lit(split))
     sup_rate = smoothed_rate(train, "supplier_id", "late", "sup_rate")
@@ -82,9 +86,7 @@ def late_shipment_model(p: Purchasing, suppliers: DataFrame, split: dt.date = SP
         return (df.join(sup_rate, "supplier_id", "left").join(car_rate, "carrier_n", "left")
                 .fillna({"sup_rate": 0.5, "car_rate": 0.5}))
 
-    feats = ["slack", "promised_lead", "ship_lag", "spread", "log_value", "n_lines_d", "cap", "no_promise",
-             "sup_rate", "car_rate"]
-    scored = _fit_score(enrich(train), enrich(test), feats, "late", "p_late")
+    scored = _fit_score(enrich(train), enrich(test), [*feats, "sup_rate", "car_rate"], "late", "p_late")
     return scored.select("shipment_id", "p_late")
 
 
