@@ -96,7 +96,7 @@ def late_shipment_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspection_failure_model(p: Purchasing, suppliers: DataFrame, split: dt.date = SPLIT_DATE) -> DataFrame:
     """p_fail for each inspection dated on or after ``split``, learnt from earlier inspections."""
-    insp = p.inspections.dropDuplicates(["inspection_id"])
+    insp = p.inspections
     po = _po_features(p)
     cap = current_suppliers(suppliers).select("supplier_id", "capacity_tpy", "reach_compliant",
                                               F.col("weld_spec.certified").alias("certified"))
@@ -116,6 +116,8 @@ def inspection_failure_model(p: Purchasing, suppliers: DataFrame, split: dt.date
          .withColumn("cap", F.coalesce(F.col("capacity_tpy").cast("double"), F.lit(0.0)))
          .withColumn("cert", F.coalesce(F.col("certified").cast("double"), F.lit(0.0)))
          .withColumn("reach", F.coalesce(F.col("reach_compliant").cast("double"), F.lit(0.5))))
+    feats = ["days_late", "transit", "insp_lag", "log_value", "n_lines_d", "cap", "cert", "reach"]
+    s = saved(s.select("inspection_id", "supplier_id", "carrier_n", "inspection_date", "failed", *feats), "inspection-features")
     train = s.where(F.col("inspection_date") < F.lit(split))
     test = s.where(F.col("inspection_date") >= F.lit(split))
     sup_rate = smoothed_rate(train, "supplier_id", "failed", "sup_rate")
@@ -125,9 +127,7 @@ def inspection_failure_model(p: Purchasing, suppliers: DataFrame, split: dt.date
         return (df.join(sup_rate, "supplier_id", "left").join(car_rate, "carrier_n", "left")
                 .fillna({"sup_rate": 0.1, "car_rate": 0.1}))
 
-    feats = ["sup_rate", "car_rate", "days_late", "transit", "insp_lag", "log_value", "n_lines_d", "cap", "cert",
-             "reach"]
-    scored = _fit_score(enrich(train), enrich(test), feats, "failed", "p_fail")
+    scored = _fit_score(enrich(train), enrich(test), ["sup_rate", "car_rate", *feats], "failed", "p_fail")
     return scored.select("inspection_id", "p_fail")
 
 

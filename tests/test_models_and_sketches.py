@@ -68,6 +68,6 @@ def test_distinct_orders_within_five_percent(spark, folder):
         assert abs(got[r.m].approx_orders - r.d) <= 0.05 * r.d
 
 
-@pytest.mark.parametrize("job", [models.late_shipment_model_job])
+@pytest.mark.parametrize("job", [models.late_shipment_model_job, models.inspection_failure_model_job])
 def test_scores_are_worked_out_from_features_put_together_once(spark, job):
     assert all("-features-" in path for path in job(spark, data_dir("sf0.001")).inputFiles())
