@@ -49,17 +49,19 @@ def text_weights(texts: DataFrame, n_docs: int, stop_words: Iterable[str] = ())
     documents carry it).  Returns ``text, term, weight``; texts without terms
     have no rows.
     """
-    stop_words = list(stop_words)
-    # Tokens are computed once per text, then read by the bigram step.
-    tokenised = texts.select("text", "m", tokens_of("text", stop_words).alias("_tokens"))
-    tf = (tokenised.select("text", "m", F.explode(terms_of("_tokens")).alias("term"))
-          .groupBy("text", "term").agg(F.first("m").alias("m"), F.count(F.lit(1)).alias("tf")))
+    # Terms are counted within their text's own row; one exchange then brings the weights of a text together.
+    terms = texts.select("text", "m", tokens_of("text", list(stop_words)).alias("_tokens")).select(
+        "text", "m", terms_of("_tokens").alias("_terms"))
+    counted = F.transform(F.array_distinct("_terms"), lambda t: F.struct(
+        t.alias("term"), F.size(F.filter("_terms", lambda other: other == t)).alias("tf")))
+    tf = terms.select("text", "m", F.inline(counted))
     doc_freq = tf.groupBy("term").agg(F.sum("m").alias("df"))
-    raw = (tf.join(doc_freq, "term")
-           .withColumn("raw", F.col("tf") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df")))
-                                             + F.lit(1.0))))
-    norms = raw.groupBy("text").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norms, "text").select("text", "term", (F.col("raw") / F.col("norm")).alias("weight"))
+    raw = F.col("tf") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
+    whole = (tf.join(doc_freq, "term").select("text", F.struct("term", raw.alias("raw")).alias("_t"))
+             .groupBy("text").agg(F.collect_list("_t").alias("_all")))
+    norm = F.sqrt(F.aggregate("_all", F.lit(0.0), lambda total, t: total + t["raw"] * t["raw"]))
+    return whole.withColumn("norm", norm).select("text", "norm", F.inline("_all")).select(
+        "text", "term", (F.col("raw") / F.col("norm")).alias("weight"))
 
 
 def tfidf_weights(docs: DataFrame, stop_words: Iterable[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Physical plans: text joins never fall back to Cartesian products or nested loops."""
 
+import re
+
 import pytest
 
 from procura.plans import bom, rules, scoping
@@ -24,6 +26,14 @@ def test_no_cartesian_or_nested_loop_join(spark, build):
     assert "NestedLoopJoin" not in plan
 
 
+def test_pairs_of_items_and_vendors_are_scored_where_they_meet(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    plan = physical_plan(scoping.best_vendor_per_text(scoping.current_items(t.item_lines), t.vendor_profiles))
+    sent = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any("item_text" in keys for keys in sent)
+    assert not any("vendor_seq" in keys for keys in sent)
+
+
 def test_scans_read_only_needed_columns(spark):
     t = Tables(spark, data_dir("sf0.001"))
     df = scoping.nonblank_item_names(scoping.current_items(t.item_lines))
