@@ -200,6 +200,25 @@ def test_earlier_quotations_hide_no_nearly_repeated_passage(spark):
     assert got <= whole and len(got) >= 0.9 * len(whole)
 
 
+def test_other_middles_hide_no_repeated_passage(spark):
+    texts, whole = [], set()
+    for k in range(12):
+        words = prose(11_000 + k, 50).split()
+
+        def add(middle, own, inner=words):
+            texts.append(f"{prose(20_000 + len(texts), 30)} {' '.join(inner[:own] + middle + inner[50 - own:])} {prose(30_000 + len(texts), 30)}")
+
+        # Three earlier documents have the same beginning and end, each with a text of its own between them.
+        for j in range(3):
+            add(prose(12_000 + 3 * k + j, 50 - 2 * (10 + j)).split(), 10 + j)
+        # Equal passages in one half of the cases, one changed word in the other.
+        for word in (words[24], words[24] if k % 2 else "changed"):
+            whole.add(len(texts))
+            add([*words[20:24], word, *words[25:30]], 20)
+    got = {r.doc_id for r in repeated_passages.repeated_passages(documents(spark, texts)).collect()}
+    assert got == whole
+
+
 def test_repeated_passages_match_brute_force(spark):
     r = random.Random(8)
     texts = [prose(k, 130).split() for k in range(80)]
